@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ticketlens.config import DEFAULT_CONFIG, STRING_COLUMNS, TicketConfig
 from ticketlens.functions.text import collapse_whitespace, strip_whitespace
 from ticketlens.sources.exports import ORDER_COLUMNS
+from ticketlens.operators.sql_common import CASING_ONLY, CLEANED, LINE_COLUMNS, PARSED, WHITESPACE_ONLY, first_per_id
 
 
 def normalize_whitespace(df: DataFrame) -> DataFrame:
@@ -56,3 +57,11 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def clean(df: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whitespace, then casing, then first line per ticket; padding-only differences collapse."""
     return keep_first(normalize(df, config))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+NORMALIZE_WHITESPACE_SQL = f"SELECT {LINE_COLUMNS} FROM ({WHITESPACE_ONLY})"
+NORMALIZE_CASING_SQL = f"SELECT {LINE_COLUMNS} FROM ({CASING_ONLY})"
+DEDUPLICATE_TICKETS_SQL = f"SELECT {LINE_COLUMNS} FROM ({first_per_id(PARSED)})"
+CLEAN_TICKETS_SQL = f"SELECT {LINE_COLUMNS} FROM ({CLEANED})"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, FEATURE_COLUMNS, REQUIRED_COLUMNS, TicketConfig
+from ticketlens.operators.sql_common import FEATURED
 
 _MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -77,3 +78,7 @@ def ticket_features(
 def featured_tickets(df: DataFrame, at: _dt.datetime | None = None, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 26 stored columns, in stored order."""
     return ticket_features(df, at, config).select(*REQUIRED_COLUMNS, *FEATURE_COLUMNS)
+
+
+# Reference SQL (DuckDB test oracle): the 26 stored columns of every ticket.
+TICKET_FEATURES_SQL = FEATURED

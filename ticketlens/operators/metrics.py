@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
 from ticketlens.functions.rounding import mean_half_away
+from ticketlens.operators.sql_common import FEATURED, mean, q
 
 
 def is_unresolved(config: TicketConfig = DEFAULT_CONFIG) -> Column:
@@ -140,3 +141,64 @@ def agent_status_cube(tickets: DataFrame) -> DataFrame:
         *[F.lit(None).cast("string").alias(k) for k in keys], "tickets"
     )
     return partial.unionByName(total)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+
+_C = DEFAULT_CONFIG
+_UNRESOLVED = f"status IN ({q(_C.unresolved_statuses)})"
+
+COUNT_BY_AGENT_SQL = "SELECT agent_id, count(*) AS count FROM ticket_store GROUP BY agent_id"
+
+UNRESOLVED_BY_AGENT_SQL = f"SELECT agent_id, count(*) AS count FROM ticket_store WHERE {_UNRESOLVED} GROUP BY agent_id"
+
+RESPONSE_TIME_BY_AGENT_SQL = f"""
+SELECT agent_id, {mean("response_time_hrs", 2)} AS average_response_time_hrs, count(response_time_hrs) AS observed_count
+FROM ticket_store WHERE response_time_hrs IS NOT NULL GROUP BY agent_id"""
+
+RESOLUTION_TIME_BY_AGENT_SQL = f"""
+SELECT agent_id, {mean("resolution_time_hrs", 2)} AS average_resolution_time_hrs,
+       count(resolution_time_hrs) AS resolved_ticket_count
+FROM ticket_store WHERE resolution_time_hrs IS NOT NULL GROUP BY agent_id"""
+
+RATING_BY_AGENT_SQL = f"""
+SELECT agent_id, {mean("customer_rating", 4)} AS average_rating, count(customer_rating) AS rated_ticket_count
+FROM ticket_store WHERE customer_rating IS NOT NULL GROUP BY agent_id"""
+
+LOWEST_RATED_AGENT_SQL = f"SELECT * FROM ({RATING_BY_AGENT_SQL}) ORDER BY average_rating, agent_id LIMIT 1"
+
+AGENT_PERFORMANCE_SQL = f"""
+SELECT agent_id, count(*) AS total_tickets,
+       count(*) FILTER (WHERE status = '{_C.resolved_status}') AS resolved_tickets,
+       count(*) FILTER (WHERE {_UNRESOLVED}) AS unresolved_tickets,
+       {mean("response_time_hrs", 2)} AS average_response_time,
+       {mean("resolution_time_hrs", 2)} AS average_resolution_time,
+       {mean("customer_rating", 4)} AS average_customer_rating,
+       count(customer_rating) AS rated_ticket_count
+FROM ticket_store GROUP BY agent_id"""
+
+CRITICAL_NOT_RESOLVED_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE priority = '{_C.critical_priority}' AND status IS DISTINCT FROM '{_C.resolved_status}') AS count
+FROM ticket_store"""
+
+AGENT_STATUS_CUBE_SQL = """
+SELECT agent_id, priority, status, count(*) AS tickets FROM ticket_store GROUP BY CUBE (agent_id, priority, status)"""
+
+PRIORITY_CATEGORY_MATRIX_SQL = f"""
+SELECT priority_category, count(*) AS tickets, count(*) FILTER (WHERE is_unresolved) AS unresolved,
+       {mean("resolution_time_hrs", 2)} AS average_resolution_time_hrs,
+       count(resolution_time_hrs) AS resolved_ticket_count
+FROM ({FEATURED}) GROUP BY priority_category"""
+
+RESPONSE_BUCKET_DISTRIBUTION_SQL = f"""
+SELECT 'response' AS kind, response_time_bucket AS bucket, count(*) AS tickets FROM ({FEATURED})
+WHERE response_time_bucket IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'resolution', resolution_time_bucket, count(*) FROM ({FEATURED})
+WHERE resolution_time_bucket IS NOT NULL GROUP BY 2"""
+
+BACKLOG_AGE_BY_PRIORITY_SQL = f"""
+SELECT priority, count(*) AS unresolved, count(*) FILTER (WHERE is_unresolved_over_24h) AS over_24h,
+       max(unresolved_age_hours) AS max_age_hours, avg(unresolved_age_hours) AS avg_age_hours
+FROM ({FEATURED}) WHERE is_unresolved GROUP BY priority"""

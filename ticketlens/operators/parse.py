@@ -14,6 +14,7 @@ from ticketlens.config import NUMERIC_COLUMNS, STRING_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.functions.parsing import blank_to_null, parse_number, parse_timestamp
 from ticketlens.functions.text import strip_whitespace
 from ticketlens.sources.exports import ORDER_COLUMNS, RAW_FIELDS
+from ticketlens.operators.sql_common import FILE_CHECK, LINE_COLUMNS, PARSED, TYPED, failed as failed_sql, parsed_value
 
 TYPED_FIELDS = RAW_FIELDS  # same names and order as the raw fields
 
@@ -105,3 +106,26 @@ __all__ = [
     "typed_columns",
     "typed_parse",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+TYPED_PARSE_SQL = f"SELECT {LINE_COLUMNS} FROM ({PARSED})"
+
+
+def _diagnostic_sql(c: str, kind: str) -> str:
+    value = parsed_value(c, kind)
+    fail = failed_sql(f"r.{c}", value) if kind != "s" else "false"
+    dtype = {"t": "timestamp", "n": "double", "s": "string"}[kind]
+    return f"""SELECT r.file_name, '{c}' AS column_name, '{dtype}' AS data_type,
+       count(*) FILTER (WHERE {value} IS NULL) AS null_count, count(*) FILTER (WHERE {fail}) AS failed_count,
+       count(*) AS row_count
+FROM export_rows r GROUP BY r.file_name"""
+
+
+PARSE_DIAGNOSTICS_SQL = f"""
+SELECT d.file_name, d.column_name, d.data_type, d.null_count, d.failed_count, d.row_count,
+       CAST(len(a.header) AS BIGINT) AS column_count
+FROM ({" UNION ALL ".join(_diagnostic_sql(c, k) for c, k in TYPED)}) d
+JOIN ({FILE_CHECK}) a ON a.file_name = d.file_name AND a.accepted
+WHERE list_contains(a.header, d.column_name)"""

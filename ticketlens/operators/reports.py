@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
 from ticketlens.functions.rounding import mean_half_away, round_binary
-from ticketlens.operators.metrics import lowest_rated_agent
+from ticketlens.operators.metrics import LOWEST_RATED_AGENT_SQL, lowest_rated_agent
+from ticketlens.operators.sql_common import FEATURED, fixed, mean, q
 
 REPORT_COLUMNS = ("section", "group_value", "metric", "value")
 
@@ -201,3 +202,87 @@ def rating_analysis(tickets: DataFrame) -> DataFrame:
         )
     )
     return overall.unionByName(distribution).unionByName(by).unionByName(lowest)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+
+def _sql(section: str, group: str | None, metric: str, value: str, source: str, tail: str = "") -> str:
+    g = "CAST(NULL AS VARCHAR)" if group is None else f"CAST({group} AS VARCHAR)"
+    return f"SELECT '{section}' AS section, {g} AS group_value, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value FROM ({source}) {tail}"
+
+
+def _union(*parts: str) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+_STORE = "SELECT * FROM ticket_store"
+
+
+def _by(section: str, key: str, metric: str, value: str, source: str, where: str = "") -> str:
+    return _sql(section, key, metric, value, source, f"{where} GROUP BY {key}")
+
+
+TICKET_SUMMARY_SQL = _union(
+    _sql("total", None, "total_tickets", "count(*)", _STORE),
+    _by("by_status", "status", "count", "count(*)", _STORE),
+    _by("by_priority", "priority", "count", "count(*)", _STORE),
+    _by("by_category", "category", "count", "count(*)", _STORE),
+    _sql("response_time", None, "average_response_time_hrs", mean("response_time_hrs", 2), _STORE),
+    _sql("response_time", None, "observed_count", "count(response_time_hrs)", _STORE),
+    _sql("resolution_time", None, "average_resolution_time_hrs", mean("resolution_time_hrs", 2), _STORE),
+    _sql("resolution_time", None, "resolved_ticket_count", "count(resolution_time_hrs)", _STORE),
+    _sql("customer_rating", None, "average_customer_rating", mean("customer_rating", 4), _STORE),
+    _sql("customer_rating", None, "rated_ticket_count", "count(customer_rating)", _STORE),
+)
+
+DASHBOARD_SUMMARY_SQL = _union(
+    TICKET_SUMMARY_SQL,
+    _sql("headline", None, "unresolved_tickets", "count(*) FILTER (WHERE is_unresolved)", FEATURED),
+    _sql("headline", None, "critical_unresolved", "count(*) FILTER (WHERE is_critical_unresolved)", FEATURED),
+    _sql("headline", None, "resolved_tickets", "count(*) - count(*) FILTER (WHERE is_unresolved)", FEATURED),
+)
+
+_HIGH = f"priority IN ({q(DEFAULT_CONFIG.high_priorities)})"
+
+UNRESOLVED_ANALYSIS_SQL = _union(
+    _sql("totals", None, "total_unresolved", "count(*) FILTER (WHERE is_unresolved)", FEATURED),
+    _sql("totals", None, "critical_unresolved", "count(*) FILTER (WHERE is_critical_unresolved)", FEATURED),
+    _sql("totals", None, "high_priority_unresolved", f"count(*) FILTER (WHERE is_unresolved AND {_HIGH})", FEATURED),
+    _sql("totals", None, "unresolved_older_than_24h", "count(*) FILTER (WHERE is_unresolved_over_24h)", FEATURED),
+    _by("unresolved_by_priority", "priority", "count", "count(*)", FEATURED, "WHERE is_unresolved"),
+    _by("unresolved_by_category", "category", "count", "count(*)", FEATURED, "WHERE is_unresolved"),
+)
+
+
+def _duration_sql(x: str, kind: str, count_name: str) -> str:
+    src = f"SELECT * FROM ticket_store WHERE {x} IS NOT NULL"
+    avg_name = f"average_{kind}_time_hrs"
+    return _union(
+        _sql("overall", None, f"overall_average_{kind}_time_hrs", mean(x, 2), src),
+        _sql("overall", None, f"overall_median_{kind}_time_hrs", fixed(f"quantile_cont({x}, 0.5)", 2), src),
+        _sql("overall", None, count_name, f"count({x})", src),
+        _by(f"{kind}_time_by_priority", "priority", avg_name, mean(x, 2), src),
+        _by(f"{kind}_time_by_priority", "priority", count_name, f"count({x})", src),
+        _by(f"{kind}_time_by_category", "category", avg_name, mean(x, 2), src),
+        _by(f"{kind}_time_by_category", "category", count_name, f"count({x})", src),
+    )
+
+
+RESOLUTION_TIME_ANALYSIS_SQL = _duration_sql("resolution_time_hrs", "resolution", "resolved_ticket_count")
+RESPONSE_TIME_ANALYSIS_SQL = _duration_sql("response_time_hrs", "response", "observed_count")
+
+_RATED = "SELECT * FROM ticket_store WHERE customer_rating IS NOT NULL"
+
+RATING_ANALYSIS_SQL = _union(
+    _sql("overall", None, "average_customer_rating", mean("customer_rating", 4), _RATED),
+    _sql("overall", None, "rated_ticket_count", "count(customer_rating)", _RATED),
+    _sql("rating_distribution", "CAST(round(customer_rating) AS BIGINT)", "count", "count(*)", _RATED,
+         "GROUP BY CAST(round(customer_rating) AS BIGINT)"),
+    _by("rating_by_category", "category", "average_rating", mean("customer_rating", 4), _RATED),
+    _by("rating_by_category", "category", "rated_ticket_count", "count(customer_rating)", _RATED),
+    _by("rating_by_priority", "priority", "average_rating", mean("customer_rating", 4), _RATED),
+    _by("rating_by_priority", "priority", "rated_ticket_count", "count(customer_rating)", _RATED),
+    _sql("lowest_average_rating_agent", "agent_id", "average_rating", "average_rating", LOWEST_RATED_AGENT_SQL),
+    _sql("lowest_average_rating_agent", "agent_id", "rated_ticket_count", "rated_ticket_count", LOWEST_RATED_AGENT_SQL),
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.config import DEFAULT_CONFIG, STORED_COLUMNS, TicketConfig
+from ticketlens.operators.sql_common import FEATURED, q
 
 OPERATORS = ("eq", "ne", "gt", "gte", "lt", "lte", "like", "in", "isnull")
 
@@ -139,3 +140,27 @@ def ticket_search(
     ordering = [first] if sort_key == "ticket_id" else [first, F.col("ticket_id").asc()]
     page = featured.filter(cond).orderBy(*ordering).offset(max(int(offset), 0)).limit(max(int(limit), 1))
     return page.select(*projection)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# The default parameters of the registered lookup jobs.
+
+TICKETS_BY_AGENT_SQL = f"SELECT * FROM ({FEATURED}) WHERE agent_id = 'AGT-100' ORDER BY ticket_id LIMIT 100"
+TICKETS_BY_PRIORITY_SQL = f"SELECT * FROM ({FEATURED}) WHERE priority = 'Critical' ORDER BY ticket_id LIMIT 100"
+TICKETS_BY_STATUS_SQL = f"SELECT * FROM ({FEATURED}) WHERE status = 'Escalated' ORDER BY ticket_id LIMIT 100"
+TICKET_BY_ID_SQL = f"SELECT * FROM ({FEATURED}) WHERE ticket_id = (SELECT min(ticket_id) FROM ticket_store)"
+TICKET_SEARCH_SQL = f"""
+SELECT * FROM ({FEATURED})
+WHERE priority IN ('High', 'Critical') AND status <> 'Resolved' AND issue_summary ILIKE '%a%'
+ORDER BY created_at DESC NULLS LAST, ticket_id LIMIT 100"""
+
+_BACKLOG = ", ".join(BACKLOG_COLUMNS)
+_OVER = f"is_unresolved AND ticket_age_hours > {DEFAULT_CONFIG.sla_hours}"
+UNRESOLVED_OVER_24H_SQL = f"SELECT {_BACKLOG} FROM ({FEATURED}) WHERE {_OVER} ORDER BY ticket_age_hours DESC, ticket_id LIMIT 100"
+CRITICAL_UNRESOLVED_OVER_24H_SQL = f"""
+SELECT {_BACKLOG} FROM ({FEATURED}) WHERE {_OVER} AND priority = '{DEFAULT_CONFIG.critical_priority}'
+ORDER BY ticket_age_hours DESC, ticket_id LIMIT 100"""
+HIGH_PRIORITY_UNRESOLVED_OVER_24H_SQL = f"""
+SELECT {", ".join(c for c in BACKLOG_COLUMNS if c != "unresolved_age_hours")} FROM ({FEATURED})
+WHERE {_OVER} AND priority IN ({q(DEFAULT_CONFIG.high_priorities)})
+ORDER BY ticket_age_hours DESC, ticket_id LIMIT 50"""

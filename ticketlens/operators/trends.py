@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
 from ticketlens.functions.rounding import mean_half_away
+from ticketlens.operators.sql_common import mean, q
 from ticketlens.operators.metrics import is_resolved, is_unresolved
 
 
@@ -143,3 +144,55 @@ def approx_median_resolution_time(tickets: DataFrame, accuracy: int = 10_000) ->
 def approx_resolution_percentiles_by_agent(tickets: DataFrame, accuracy: int = 10_000) -> DataFrame:
     out = approx_percentiles_by(tickets, "agent_id", "resolution_time_hrs", {"p50": 0.5, "p90": 0.9}, accuracy)
     return out.withColumnRenamed("_n", "resolved_ticket_count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+
+_C = DEFAULT_CONFIG
+_UNRESOLVED = f"status IN ({q(_C.unresolved_statuses)})"
+
+DAILY_TICKET_VOLUME_SQL = f"""
+SELECT CAST(created_at AS DATE) AS day, category, count(*) AS tickets,
+       count(*) FILTER (WHERE status = '{_C.resolved_status}') AS resolved,
+       count(*) FILTER (WHERE {_UNRESOLVED}) AS unresolved
+FROM ticket_store GROUP BY 1, 2"""
+
+WEEKLY_RATING_TREND_SQL = f"""
+SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, count(customer_rating) AS rated_ticket_count,
+       {mean("customer_rating", 4)} AS average_customer_rating,
+       count(*) FILTER (WHERE customer_rating < {_C.low_rating_below}) AS low_ratings
+FROM ticket_store WHERE customer_rating IS NOT NULL GROUP BY 1"""
+
+AGENT_DAILY_SCORECARD_SQL = f"""
+SELECT agent_id, CAST(created_at AS DATE) AS day, count(*) AS tickets,
+       count(*) FILTER (WHERE status = '{_C.resolved_status}') AS resolved,
+       count(*) FILTER (WHERE {_UNRESOLVED}) AS unresolved,
+       {mean("response_time_hrs", 2)} AS average_response_time_hrs,
+       {mean("customer_rating", 4)} AS average_customer_rating,
+       count(*) FILTER (WHERE customer_rating < {_C.low_rating_below}) AS low_ratings
+FROM ticket_store GROUP BY 1, 2"""
+
+# Brute force: every day against every counted ticket, with the open interval tested directly.
+BACKLOG_BY_DAY_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(
+    (SELECT CAST(min(created_at) AS DATE) FROM ticket_store),
+    (SELECT CAST(max(created_at) AS DATE) FROM ticket_store) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+counted AS (
+  SELECT created_at,
+         CASE WHEN status = '{_C.resolved_status}'
+              THEN created_at + to_microseconds(CAST(round(resolution_time_hrs * 3600000000.0) AS BIGINT)) END AS closed_at
+  FROM ticket_store
+  WHERE {_UNRESOLVED} OR (status = '{_C.resolved_status}' AND resolution_time_hrs >= 0))
+SELECT day,
+       count(c.created_at) AS open_tickets,
+       count(c.created_at) FILTER (WHERE CAST(c.created_at AS DATE) = day) AS created
+FROM days LEFT JOIN counted c
+  ON c.created_at < day + INTERVAL 1 DAY AND (c.closed_at IS NULL OR c.closed_at > day + INTERVAL 1 DAY)
+GROUP BY day"""
+
+RESOLUTION_PERCENTILES_BY_PRIORITY_SQL = """
+SELECT priority, quantile_cont(resolution_time_hrs, 0.5) AS p50, quantile_cont(resolution_time_hrs, 0.9) AS p90,
+       quantile_cont(resolution_time_hrs, 0.99) AS p99, count(resolution_time_hrs) AS resolved_ticket_count
+FROM ticket_store WHERE resolution_time_hrs IS NOT NULL GROUP BY priority"""

@@ -15,6 +15,7 @@ from ticketlens.config import DEFAULT_CONFIG, NUMERIC_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.operators.parse import TYPED_FIELDS, failed_field, parsed_field
 from ticketlens.functions.text import strip_whitespace
 from ticketlens.sources.exports import RAW_FIELDS
+from ticketlens.operators import sql_common as S
 
 # Row content: the typed columns and channel; file position is not content.
 CONTENT_COLUMNS = TYPED_FIELDS
@@ -229,3 +230,112 @@ def export_file_quality(files_checked: DataFrame, rows: DataFrame) -> DataFrame:
             F.coalesce(F.col("duplicate_lines"), F.lit(0)).cast("bigint").alias("duplicate_lines"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+_C = DEFAULT_CONFIG
+
+
+def _versions_sql(src: str) -> str:
+    return f"""SELECT ticket_id, sum(n) AS lines, count(*) AS versions
+FROM (SELECT {S.TYPED_NAMES}, count(*) AS n FROM ({src}) GROUP BY ALL) GROUP BY ticket_id"""
+
+
+DUPLICATE_COUNTS_SQL = f"""
+SELECT CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(lines - 1), 0) AS BIGINT) AS duplicate_ticket_ids,
+       CAST(coalesce(sum(lines - versions), 0) AS BIGINT) AS exact_duplicate_rows,
+       count(*) FILTER (WHERE ticket_id IS NOT NULL AND versions > 1) AS conflicting_ticket_ids
+FROM ({_versions_sql(S.NORMALIZED)})"""
+
+CONFLICTING_IDS_SQL = f"""
+SELECT ticket_id, versions, CAST(lines AS BIGINT) AS lines FROM ({_versions_sql(S.NORMALIZED)})
+WHERE ticket_id IS NOT NULL AND versions > 1"""
+
+CONFLICT_DETAILS_SQL = " UNION ALL ".join(
+    f"""SELECT ticket_id, '{c}' AS column_name,
+       count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS value_count
+FROM ({S.NORMALIZED}) WHERE ticket_id IS NOT NULL GROUP BY ticket_id
+HAVING count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) >= 2"""
+    for c, _ in S.TYPED
+    if c != "ticket_id"
+)
+
+
+def _counters_sql() -> str:
+    def outside(c, values):
+        return f"count(*) FILTER (WHERE {c} IS NULL OR {c} NOT IN ({S.q(values)}))"
+
+    parts = [
+        f"{outside('category', _C.categories)} AS invalid_categories",
+        f"{outside('priority', _C.priorities)} AS invalid_priorities",
+        f"{outside('status', _C.statuses)} AS invalid_statuses",
+        "count(*) FILTER (WHERE response_time_hrs IS NULL OR response_time_hrs < 0) AS invalid_response_times",
+        "count(*) FILTER (WHERE resolution_time_hrs < 0) AS invalid_resolution_times",
+        f"count(*) FILTER (WHERE customer_rating < {_C.rating_min} OR customer_rating > {_C.rating_max}) AS invalid_ratings",
+        "count(*) FILTER (WHERE created_at IS NULL) AS invalid_dates",
+        f"count(*) FILTER (WHERE status = '{_C.resolved_status}' AND resolution_time_hrs IS NULL) AS cross_field_issues",
+    ]
+    parts += [f"count(*) FILTER (WHERE {c} IS NULL) AS missing_{c}" for c, _ in S.TYPED]
+    return ", ".join(parts)
+
+
+def _unpivot(one_row: str) -> str:
+    return f"UNPIVOT (SELECT COLUMNS(*)::BIGINT FROM ({one_row})) ON COLUMNS(*) INTO NAME metric VALUE value"
+
+
+VALIDATION_REPORT_SQL = _unpivot(
+    f"""SELECT count(*) AS rows_before, count(*) AS rows_after, 0 AS duplicate_rows_removed,
+       (SELECT coalesce(sum(n - 1), 0) FROM (SELECT ticket_id, count(*) AS n FROM ({S.PARSED}) GROUP BY ticket_id)) AS duplicate_ticket_ids,
+       {_counters_sql()}
+FROM ({S.PARSED})"""
+)
+
+CLEANED_VALIDATION_REPORT_SQL = _unpivot(
+    f"""SELECT (SELECT count(*) FROM ({S.NORMALIZED})) AS rows_before, count(*) AS rows_after,
+       (SELECT count(*) FROM ({S.NORMALIZED})) - count(*) AS duplicate_rows_removed,
+       (SELECT count(*) FROM ({S.NORMALIZED})) - count(*) AS duplicate_ticket_ids,
+       (SELECT count(*) FROM ({_versions_sql(S.NORMALIZED)}) WHERE ticket_id IS NOT NULL AND versions > 1) AS conflicting_ticket_ids,
+       {_counters_sql()}
+FROM ({S.CLEANED})"""
+)
+
+LOAD_CONSTRAINT_VIOLATIONS_SQL = f"""
+SELECT file_name, line_no, ticket_id, unnest({S.ROW_RULES}) AS rule FROM ({S.CLEANED})
+UNION ALL
+SELECT file_name, line_no, ticket_id, 'already_stored' FROM ({S.CLEANED})
+WHERE ticket_id IN (SELECT ticket_id FROM ticket_store)"""
+
+_CONVERTED = [(c, k) for c, k in S.TYPED if k != "s"]
+
+_QUARANTINE_LINES = f"""
+SELECT r.file_name, r.line_no, coalesce(a.accepted, false) AS accepted,
+       nullif({S.strip("r.ticket_id")}, '') AS raw_id,
+       {", ".join(f"{S.failed('r.' + c, S.parsed_value(c, k))} AS failed_{c}" for c, k in _CONVERTED)},
+       {", ".join(f"{S.parsed_value(c, k)} AS {c}" for c, k in S.TYPED)}
+FROM export_rows r LEFT JOIN ({S.FILE_CHECK}) a ON a.file_name = r.file_name"""
+
+_QUARANTINE_NORMALIZED = S.normalized_from(
+    _QUARANTINE_LINES, keep=("accepted", "raw_id", *[f"failed_{c}" for c, _ in _CONVERTED])
+)
+
+INVALID_ROW_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, raw_id AS ticket_id, 'file_rejected' AS reason FROM ({_QUARANTINE_NORMALIZED}) WHERE NOT accepted
+UNION ALL
+SELECT file_name, line_no, raw_id, unnest(list_filter([
+  {", ".join(f"CASE WHEN failed_{c} THEN 'bad_{c}' END" for c, _ in _CONVERTED)}], lambda x: x IS NOT NULL))
+FROM ({_QUARANTINE_NORMALIZED}) WHERE accepted
+UNION ALL
+SELECT file_name, line_no, raw_id, unnest({S.ROW_RULES}) FROM ({_QUARANTINE_NORMALIZED}) WHERE accepted"""
+
+EXPORT_FILE_QUALITY_SQL = f"""
+SELECT a.file_name, a.exported_at, a.accepted, a.missing_columns, CAST(a.line_count AS BIGINT) AS line_count,
+       a.declared_rows, coalesce(a.declared_rows IS NOT NULL AND a.declared_rows <> a.line_count, false) AS count_mismatch,
+       CAST(coalesce(f.failed, 0) AS BIGINT) AS failed_conversions, CAST(coalesce(d.dups, 0) AS BIGINT) AS duplicate_lines
+FROM ({S.FILE_CHECK}) a
+LEFT JOIN (SELECT r.file_name, {" + ".join(f"count(*) FILTER (WHERE {S.failed('r.' + c, S.parsed_value(c, k))})" for c, k in _CONVERTED)} AS failed
+           FROM export_rows r GROUP BY r.file_name) f ON f.file_name = a.file_name
+LEFT JOIN (SELECT file_name, sum(n - 1) AS dups FROM (
+             SELECT file_name, {", ".join(c for c, _ in S.TYPED)}, count(*) AS n FROM export_rows GROUP BY ALL)
+           GROUP BY file_name) d ON d.file_name = a.file_name"""

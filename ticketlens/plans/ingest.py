@@ -28,6 +28,8 @@ from ticketlens.operators.validation import (
     quarantine_reasons,
 )
 from ticketlens.sources import store
+from ticketlens.operators import sql_common as S
+from ticketlens.operators.validation import LOAD_CONSTRAINT_VIOLATIONS_SQL
 from ticketlens.sources.exports import accepted_files, accepted_lines, file_acceptance, rejected_files
 
 
@@ -149,3 +151,13 @@ def appended_table(
     if not violations.isEmpty():
         return base
     return base.unionByName(cleaned.select(*REQUIRED_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+TICKET_INGEST_SQL = S.features_from(S.CLEANED)
+
+TICKET_INGEST_APPEND_SQL = f"""
+SELECT {S.BASE_COLUMNS} FROM ticket_store
+UNION ALL
+SELECT {S.BASE_COLUMNS} FROM ({S.CLEANED}) WHERE NOT EXISTS (SELECT 1 FROM ({LOAD_CONSTRAINT_VIOLATIONS_SQL}))"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, EXTRA_COLUMNS, TicketConfig
 from ticketlens.functions.ordering import rank_by
+from ticketlens.operators.sql_common import FILE_CHECK
 
 # Columns that order export lines in file order.
 ORDER_COLUMNS: tuple[str, ...] = ("exported_at", "file_name", "line_no")
@@ -91,3 +92,17 @@ def export_scan(files: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(ranked.select("file_name", "file_rank"), "file_name").select(
         "file_name", "line_no", "file_rank", *RAW_FIELDS
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+
+EXPORT_SCAN_SQL = f"""
+SELECT r.file_name, r.line_no, f.file_rank, {", ".join("r." + c for c in RAW_FIELDS)}
+FROM export_rows r JOIN (
+  SELECT file_name, row_number() OVER (ORDER BY exported_at, file_name) AS file_rank FROM export_files) f
+ON r.file_name = f.file_name"""
+
+REQUIRED_COLUMNS_CHECK_SQL = f"""
+SELECT c.file_name, c.column_name, list_contains(c.header, c.column_name) AS present, c.accepted AS file_accepted
+FROM (SELECT *, unnest([{", ".join("'" + x + "'" for x in DEFAULT_CONFIG.required_columns)}]) AS column_name
+      FROM ({FILE_CHECK})) c"""
