@@ -27,7 +27,7 @@ def blank_to_null(col: Column) -> Column:
 def parse_timestamp(col: Column) -> Column:
     """Text to ``timestamp_ntz``; NULL unless it is an ISO date-time naming a real instant."""
     text = strip_whitespace(col)
-    iso = F.regexp_replace(text, "T", " ")
+    iso = F.translate(text, "T", " ")
     return F.when(text.rlike(TIMESTAMP_PATTERN), iso.try_cast("timestamp_ntz"))
 
 

@@ -17,13 +17,19 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
 
-_EDGES = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _RUNS = f"{WHITESPACE_CLASS}+"
 
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing white space; NULL stays NULL, blank becomes ''."""
-    return F.regexp_replace(col, _EDGES, "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(col: Column) -> Column:

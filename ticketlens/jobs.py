@@ -144,12 +144,11 @@ def ticket_ingest_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    candidates = merge.upsert_candidates(normalized(spark, folder))
-    return merge.ticket_upsert(store(spark, folder), candidates)
+    return merge.ticket_upsert(store(spark, folder), normalized(spark, folder))
 
 
 def export_vs_store_changes(spark: SparkSession, folder: str) -> DataFrame:
-    winners = merge.latest_versions(merge.upsert_candidates(normalized(spark, folder)))
+    winners = merge.latest_versions(normalized(spark, folder))
     return merge.export_vs_store_changes(store(spark, folder), winners)
 
 

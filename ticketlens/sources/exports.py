@@ -24,8 +24,21 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` over every core when its scan yields fewer splits than there are cores.
+
+    Parsing export text is CPU-bound and runs in the scan tasks; a table stored as one large
+    row group would otherwise be parsed by a single task.  At cluster scale the scan already has
+    more splits than cores and ``df`` is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_export_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path), ["file_name", "line_no"])
 
 
 def line_counts(rows: DataFrame) -> DataFrame:
