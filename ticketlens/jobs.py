@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, REQUIRED_COLUMNS
-from ticketlens.operators import anomalies, cleaning, features, merge, metrics, reports, search, trends, validation
+from ticketlens.operators import anomalies, cleaning, features, merge, metrics, models, reports, search, trends, validation
 from ticketlens.operators.parse import parse_diagnostics as _parse_diagnostics
 from ticketlens.operators.parse import typed_columns
 from ticketlens.plans import ingest
@@ -351,3 +351,16 @@ def response_time_iqr_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_flagged_ticket_count(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.approx_flagged_ticket_count(anomaly_records(spark, folder))
+
+
+# ---------------------------------------------------------------- learned estimates
+
+
+def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted hours to resolution of every Open or Escalated stored ticket."""
+    return models.resolution_time_model(store(spark, folder)).predictions
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted category of cleaned export tickets whose category is missing or unknown."""
+    return models.category_classifier(store(spark, folder), cleaned(spark, folder)).predictions
