@@ -59,7 +59,7 @@ def clean(df: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     return keep_first(normalize(df, config))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 NORMALIZE_WHITESPACE_SQL = f"SELECT {LINE_COLUMNS} FROM ({WHITESPACE_ONLY})"
 NORMALIZE_CASING_SQL = f"SELECT {LINE_COLUMNS} FROM ({CASING_ONLY})"

@@ -80,5 +80,5 @@ def featured_tickets(df: DataFrame, at: _dt.datetime | None = None, config: Tick
     return ticket_features(df, at, config).select(*REQUIRED_COLUMNS, *FEATURE_COLUMNS)
 
 
-# Reference SQL (DuckDB test oracle): the 26 stored columns of every ticket.
+# Oracle SQL (DuckDB test oracle): the 26 stored columns of every ticket.
 TICKET_FEATURES_SQL = FEATURED

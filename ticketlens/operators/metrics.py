@@ -143,7 +143,7 @@ def agent_status_cube(tickets: DataFrame) -> DataFrame:
     return partial.unionByName(total)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 
 _C = DEFAULT_CONFIG

@@ -108,7 +108,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 TYPED_PARSE_SQL = f"SELECT {LINE_COLUMNS} FROM ({PARSED})"
 

@@ -204,7 +204,7 @@ def rating_analysis(tickets: DataFrame) -> DataFrame:
     return overall.unionByName(distribution).unionByName(by).unionByName(lowest)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 
 def _sql(section: str, group: str | None, metric: str, value: str, source: str, tail: str = "") -> str:

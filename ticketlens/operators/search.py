@@ -142,7 +142,7 @@ def ticket_search(
     return page.select(*projection)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 # The default parameters of the registered lookup jobs.
 
 TICKETS_BY_AGENT_SQL = f"SELECT * FROM ({FEATURED}) WHERE agent_id = 'AGT-100' ORDER BY ticket_id LIMIT 100"

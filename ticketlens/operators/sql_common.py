@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that the tests compare the Spark jobs with.
+"""Building blocks of the DuckDB oracle SQL that the tests compare the Spark jobs with.
 
 The SQL states what each job returns in the plainest relational form, over the tables
 registered as views under their own names (``export_files``, ``export_rows``,

@@ -146,7 +146,7 @@ def approx_resolution_percentiles_by_agent(tickets: DataFrame, accuracy: int = 1
     return out.withColumnRenamed("_n", "resolved_ticket_count")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 
 _C = DEFAULT_CONFIG

@@ -232,7 +232,7 @@ def export_file_quality(files_checked: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 _C = DEFAULT_CONFIG
 

@@ -153,7 +153,7 @@ def appended_table(
     return base.unionByName(cleaned.select(*REQUIRED_COLUMNS))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 TICKET_INGEST_SQL = S.features_from(S.CLEANED)
 

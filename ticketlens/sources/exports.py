@@ -107,7 +107,7 @@ def export_scan(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB test oracle)
+# ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 EXPORT_SCAN_SQL = f"""
 SELECT r.file_name, r.line_no, f.file_rank, {", ".join("r." + c for c in RAW_FIELDS)}
