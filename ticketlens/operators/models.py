@@ -63,7 +63,7 @@ def _resolution_features() -> list:
     return [prepare, *indexers, encoder, assembler]
 
 
-def resolution_time_model(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG, max_iter: int = 20) -> ModelResult:
+def resolution_time_model(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG, max_iter: int = 15) -> ModelResult:
     """Predict hours to resolution for every Open or Escalated ticket.
 
     The model learns ln(1 + hours) with absolute loss (the holdout metric is the mean absolute
@@ -115,7 +115,7 @@ def _category_pipeline(features: int) -> Pipeline:
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     label = StringIndexer(inputCol="category", outputCol="label")
-    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001, elasticNetParam=0.0)
+    classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001, elasticNetParam=0.0)
     return Pipeline(stages=[tokens, bigrams, combine, tf, idf, label, classifier])
 
 
