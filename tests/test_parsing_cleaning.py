@@ -171,3 +171,21 @@ def test_report_counters_on_defects(spark):
     assert report["invalid_dates"] == 1
     assert report["cross_field_issues"] == 1
     assert report["missing_channel"] == 3
+
+
+def test_content_digest_equality(spark):
+    from ticketlens.functions.digest import content_digest
+
+    df = spark.createDataFrame(
+        [(1, None, 0.0), (2, "", 0.0), (3, None, -0.0), (4, "a", 1.5), (5, "a", 1.5)], "k int, s string, d double"
+    )
+    digests = {r["k"]: r["h"] for r in df.select("k", content_digest(df, ["s", "d"]).alias("h")).collect()}
+    assert digests[1] != digests[2]
+    assert digests[1] == digests[3]
+    assert digests[4] == digests[5] != digests[1]
+
+
+def test_whitespace_set_is_pythons(spark):
+    from ticketlens.functions.text import WHITESPACE_CHARS
+
+    assert set(WHITESPACE_CHARS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}

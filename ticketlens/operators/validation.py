@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, NUMERIC_COLUMNS, TIMESTAMP_COLUMNS, TicketConfig
 from ticketlens.operators.parse import TYPED_FIELDS, failed_field, parsed_field
+from ticketlens.functions.digest import content_digest
 from ticketlens.functions.text import strip_whitespace
 from ticketlens.sources.exports import RAW_FIELDS
 from ticketlens.operators import sql_common as S
@@ -25,8 +26,14 @@ NOT_NULL_COLUMNS = ("ticket_id", "created_at", "category", "priority", "status",
 
 
 def _versions_by_id(lines: DataFrame) -> DataFrame:
-    """One row per ticket id (NULL ids one group): its line count and distinct contents."""
-    contents = lines.groupBy(*CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("_lines"))
+    """One row per ticket id (NULL ids one group): its line count and distinct contents.
+
+    Contents are grouped by digest, so the first shuffle carries (id, digest, count) rather than
+    whole lines.
+    """
+    others = [c for c in CONTENT_COLUMNS if c != "ticket_id"]
+    keyed = lines.select("ticket_id", content_digest(lines, others).alias("_content"))
+    contents = keyed.groupBy("ticket_id", "_content").agg(F.count(F.lit(1)).alias("_lines"))
     return contents.groupBy("ticket_id").agg(
         F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("versions")
     )
@@ -209,7 +216,7 @@ def export_file_quality(files_checked: DataFrame, rows: DataFrame) -> DataFrame:
     )
     per_file = rows.groupBy("file_name").agg(failures.cast("bigint").alias("failed_conversions"))
     copies = (
-        rows.groupBy("file_name", *RAW_FIELDS)
+        rows.groupBy("file_name", content_digest(rows, RAW_FIELDS).alias("_content"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("file_name")
         .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_lines"))
