@@ -165,3 +165,16 @@ def test_approximate_flagged_count_within_two_percent(spark, data_dir):
     got = jobs.approx_flagged_ticket_count(spark, folder).first()
     assert abs(got["flagged_tickets"] - exact) <= 0.02 * exact
     assert got["records"] == records.count()
+
+
+def test_anomaly_report_parts_agree(spark, data_dir):
+    featured = jobs.featured_store(spark, f"{data_dir}/sf0.001")
+    report = anomalies.detect_anomalies(featured)
+    total = report.records.count()
+    summary = report.summary.first()
+    assert summary["total_anomalies"] == total == summary["critical"] + summary["high"] + summary["medium"]
+    assert sum(r["records"] for r in report.by_type.collect()) == total
+    thresholds = report.thresholds.first()
+    assert thresholds["has_sufficient_data"] and thresholds["lower_bound"] >= 0
+    digest = anomalies.digest_report(report)
+    assert [r["position"] for r in digest.top.collect()] == list(range(1, min(10, total) + 1))
