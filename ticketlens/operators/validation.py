@@ -74,8 +74,10 @@ def conflict_details(lines: DataFrame) -> DataFrame:
     cells = F.array(
         *[F.struct(F.lit(c).alias("column_name"), _comparable_text(c, types[c]).alias("value")) for c in others]
     )
+    # Only lines of conflicting ids (found from content digests) are expanded cell by cell.
+    conflicting = conflicting_ids(lines).select("ticket_id")
     return (
-        lines.filter(F.col("ticket_id").isNotNull())
+        lines.join(conflicting, "ticket_id", "left_semi")
         .select("ticket_id", F.inline(cells))
         .distinct()
         .groupBy("ticket_id", "column_name")

@@ -134,9 +134,10 @@ def load_with_quarantine(
     at: _dt.datetime | None = None,
     config: TicketConfig = DEFAULT_CONFIG,
 ) -> LoadResult:
-    """Write the quarantine table, then replace ``table`` with the tickets of the remaining lines."""
+    """Write the quarantine table to the new folder ``quarantine_path``, then replace ``table``
+    with the tickets of the remaining lines."""
     quarantine = quarantine_table(files, rows, config)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
     spark = files.sparkSession
     bad = spark.read.parquet(quarantine_path).select("file_name", "line_no").distinct()
     good_rows = rows.join(bad, ["file_name", "line_no"], "left_anti")
