@@ -115,7 +115,12 @@ def response_bucket_distribution(featured: DataFrame) -> DataFrame:
 
 
 def backlog_age_by_priority(featured: DataFrame) -> DataFrame:
-    """Per priority with unresolved tickets: count, over-SLA count, oldest and mean unresolved age."""
+    """Per priority with unresolved tickets: count, over-SLA count, oldest and mean unresolved age.
+
+    The mean is taken from the exact sum of ages in microseconds, so it does not depend on the
+    order in which partitions are added up.
+    """
+    micros = F.round(F.col("unresolved_age_hours") * F.lit(3_600_000_000.0)).cast("decimal(38,0)")
     return (
         featured.filter("is_unresolved")
         .groupBy("priority")
@@ -123,7 +128,7 @@ def backlog_age_by_priority(featured: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("unresolved"),
             F.count_if("is_unresolved_over_24h").alias("over_24h"),
             F.max("unresolved_age_hours").alias("max_age_hours"),
-            F.avg("unresolved_age_hours").alias("avg_age_hours"),
+            (F.sum(micros).cast("double") / F.count(F.lit(1)) / F.lit(3_600_000_000.0)).alias("avg_age_hours"),
         )
     )
 
@@ -200,5 +205,6 @@ WHERE resolution_time_bucket IS NOT NULL GROUP BY 2"""
 
 BACKLOG_AGE_BY_PRIORITY_SQL = f"""
 SELECT priority, count(*) AS unresolved, count(*) FILTER (WHERE is_unresolved_over_24h) AS over_24h,
-       max(unresolved_age_hours) AS max_age_hours, avg(unresolved_age_hours) AS avg_age_hours
+       max(unresolved_age_hours) AS max_age_hours,
+       CAST(sum(CAST(round(unresolved_age_hours * 3600000000.0) AS HUGEINT)) AS DOUBLE) / count(*) / 3600000000.0 AS avg_age_hours
 FROM ({FEATURED}) WHERE is_unresolved GROUP BY priority"""
