@@ -364,3 +364,114 @@ def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted category of cleaned export tickets whose category is missing or unknown."""
     return models.category_classifier(store(spark, folder), cleaned(spark, folder)).predictions
+
+
+# ---------------------------------------------------------------- single metrics and anomaly parts
+
+
+def total_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_tickets(store(spark, folder))
+
+
+def count_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.count_by_status(store(spark, folder))
+
+
+def count_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.count_by_priority(store(spark, folder))
+
+
+def count_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.count_by_category(store(spark, folder))
+
+
+def unresolved_count(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.unresolved_count(store(spark, folder))
+
+
+def unresolved_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.unresolved_by_priority(store(spark, folder))
+
+
+def unresolved_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.unresolved_by_category(store(spark, folder))
+
+
+def critical_unresolved_count(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.critical_unresolved_count(store(spark, folder))
+
+
+def high_priority_unresolved_count(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.high_priority_unresolved_count(store(spark, folder))
+
+
+def unresolved_over_24h_count(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.unresolved_over_24h_count(featured_store(spark, folder))
+
+
+def avg_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.avg_response_time(store(spark, folder))
+
+
+def median_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.median_response_time(store(spark, folder))
+
+
+def response_time_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.response_time_by_priority(store(spark, folder))
+
+
+def response_time_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.response_time_by_category(store(spark, folder))
+
+
+def avg_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.avg_resolution_time(store(spark, folder))
+
+
+def median_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.median_resolution_time(store(spark, folder))
+
+
+def resolution_time_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.resolution_time_by_priority(store(spark, folder))
+
+
+def resolution_time_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.resolution_time_by_category(store(spark, folder))
+
+
+def avg_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.avg_rating(store(spark, folder))
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rating_distribution(store(spark, folder))
+
+
+def rating_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rating_by_priority(store(spark, folder))
+
+
+def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rating_by_category(store(spark, folder))
+
+
+def business_rule_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.business_rule_anomalies(featured_store(spark, folder)).select(*anomalies.RECORD_COLUMNS)
+
+
+def statistical_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.statistical_anomalies(featured_store(spark, folder)).select(*anomalies.RECORD_COLUMNS)
+
+
+def iqr_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.iqr_thresholds(store(spark, folder), "resolution_time_hrs")
+
+
+def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.anomaly_summary(anomaly_records(spark, folder))
+
+
+def anomalies_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.anomalies_by_type(anomaly_records(spark, folder))

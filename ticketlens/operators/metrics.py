@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
-from ticketlens.functions.rounding import mean_half_away
-from ticketlens.operators.sql_common import FEATURED, mean, q
+from ticketlens.functions.rounding import mean_half_away, round_binary
+from ticketlens.operators.sql_common import FEATURED, fixed, mean, q
 
 
 def is_unresolved(config: TicketConfig = DEFAULT_CONFIG) -> Column:
@@ -148,6 +148,117 @@ def agent_status_cube(tickets: DataFrame) -> DataFrame:
     return partial.unionByName(total)
 
 
+# ---------------------------------------------------------------- single metrics
+# Each is one aggregation; the composite reports compute several of them in one pass.
+
+
+def count_by_status(tickets: DataFrame) -> DataFrame:
+    return count_by(tickets, "status")
+
+
+def count_by_priority(tickets: DataFrame) -> DataFrame:
+    return count_by(tickets, "priority")
+
+
+def count_by_category(tickets: DataFrame) -> DataFrame:
+    return count_by(tickets, "category")
+
+
+def _count_where(tickets: DataFrame, cond: Column) -> DataFrame:
+    return tickets.agg(F.count_if(cond).alias("count"))
+
+
+def unresolved_count(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Open or Escalated tickets."""
+    return _count_where(tickets, is_unresolved(config))
+
+
+def unresolved_by_priority(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    return unresolved_by(tickets, "priority", config)
+
+
+def unresolved_by_category(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    return unresolved_by(tickets, "category", config)
+
+
+def critical_unresolved_count(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Critical tickets that are Open or Escalated (an unknown status does not count)."""
+    return _count_where(tickets, is_unresolved(config) & (F.col("priority") == config.critical_priority))
+
+
+def high_priority_unresolved_count(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """High or Critical tickets that are Open or Escalated, of any age."""
+    return _count_where(tickets, is_unresolved(config) & F.col("priority").isin(*config.high_priorities))
+
+
+def unresolved_over_24h_count(featured: DataFrame) -> DataFrame:
+    return _count_where(featured, F.col("is_unresolved_over_24h"))
+
+
+def overall_mean(tickets: DataFrame, value: str, digits: int, mean_name: str, count_name: str) -> DataFrame:
+    """Rounded mean and count of the non-NULL ``value``; ``(NULL, 0)`` when nothing is observed."""
+    return tickets.agg(mean_half_away(F.col(value), digits).alias(mean_name), F.count(value).alias(count_name))
+
+
+def overall_median(tickets: DataFrame, value: str, median_name: str, count_name: str) -> DataFrame:
+    """Exact interpolated median, rounded to 2 decimals by its binary value, and the count."""
+    return tickets.agg(round_binary(F.median(value), 2).alias(median_name), F.count(value).alias(count_name))
+
+
+def avg_response_time(tickets: DataFrame) -> DataFrame:
+    return overall_mean(tickets, "response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+
+
+def median_response_time(tickets: DataFrame) -> DataFrame:
+    return overall_median(tickets, "response_time_hrs", "median_response_time_hrs", "observed_count")
+
+
+def response_time_by_priority(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "priority", "response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+
+
+def response_time_by_category(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "category", "response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+
+
+def avg_resolution_time(tickets: DataFrame) -> DataFrame:
+    return overall_mean(tickets, "resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count")
+
+
+def median_resolution_time(tickets: DataFrame) -> DataFrame:
+    return overall_median(tickets, "resolution_time_hrs", "median_resolution_time_hrs", "resolved_ticket_count")
+
+
+def resolution_time_by_priority(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "priority", "resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count")
+
+
+def resolution_time_by_category(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "category", "resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count")
+
+
+def avg_rating(tickets: DataFrame) -> DataFrame:
+    return overall_mean(tickets, "customer_rating", 4, "average_customer_rating", "rated_ticket_count")
+
+
+def rating_distribution(tickets: DataFrame) -> DataFrame:
+    """Rated tickets per rating rounded half away from zero to a whole number; no clamping or filling."""
+    rating = F.col("customer_rating")
+    return (
+        tickets.filter(rating.isNotNull())
+        .groupBy(F.round(rating, 0).cast("bigint").alias("rating"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
+def rating_by_priority(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "priority", "customer_rating", 4, "average_rating", "rated_ticket_count")
+
+
+def rating_by_category(tickets: DataFrame) -> DataFrame:
+    return mean_by(tickets, "category", "customer_rating", 4, "average_rating", "rated_ticket_count")
+
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB test oracle)
 
 
@@ -208,3 +319,52 @@ SELECT priority, count(*) AS unresolved, count(*) FILTER (WHERE is_unresolved_ov
        max(unresolved_age_hours) AS max_age_hours,
        CAST(sum(CAST(round(unresolved_age_hours * 3600000000.0) AS HUGEINT)) AS DOUBLE) / count(*) / 3600000000.0 AS avg_age_hours
 FROM ({FEATURED}) WHERE is_unresolved GROUP BY priority"""
+
+
+def _count_by_sql(key: str) -> str:
+    return f"SELECT {key}, count(*) AS count FROM ticket_store GROUP BY {key}"
+
+
+def _mean_by_sql(key: str, value: str, digits: int, mean_name: str, count_name: str) -> str:
+    return f"""SELECT {key}, {mean(value, digits)} AS {mean_name}, count({value}) AS {count_name}
+FROM ticket_store WHERE {value} IS NOT NULL GROUP BY {key}"""
+
+
+def _overall_sql(value: str, digits: int, mean_name: str, count_name: str) -> str:
+    return f"SELECT {mean(value, digits)} AS {mean_name}, count({value}) AS {count_name} FROM ticket_store"
+
+
+def _median_sql(value: str, median_name: str, count_name: str) -> str:
+    return f"SELECT {fixed(f'quantile_cont({value}, 0.5)', 2)} AS {median_name}, count({value}) AS {count_name} FROM ticket_store"
+
+
+TOTAL_TICKETS_SQL = "SELECT count(*) AS total_tickets FROM ticket_store"
+COUNT_BY_STATUS_SQL = _count_by_sql("status")
+COUNT_BY_PRIORITY_SQL = _count_by_sql("priority")
+COUNT_BY_CATEGORY_SQL = _count_by_sql("category")
+UNRESOLVED_COUNT_SQL = f"SELECT count(*) FILTER (WHERE {_UNRESOLVED}) AS count FROM ticket_store"
+UNRESOLVED_BY_PRIORITY_SQL = f"SELECT priority, count(*) AS count FROM ticket_store WHERE {_UNRESOLVED} GROUP BY priority"
+UNRESOLVED_BY_CATEGORY_SQL = f"SELECT category, count(*) AS count FROM ticket_store WHERE {_UNRESOLVED} GROUP BY category"
+CRITICAL_UNRESOLVED_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE {_UNRESOLVED} AND priority = '{_C.critical_priority}') AS count FROM ticket_store"""
+HIGH_PRIORITY_UNRESOLVED_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE {_UNRESOLVED} AND priority IN ({q(_C.high_priorities)})) AS count FROM ticket_store"""
+UNRESOLVED_OVER_24H_COUNT_SQL = f"SELECT count(*) FILTER (WHERE is_unresolved_over_24h) AS count FROM ({FEATURED})"
+AVG_RESPONSE_TIME_SQL = _overall_sql("response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+MEDIAN_RESPONSE_TIME_SQL = _median_sql("response_time_hrs", "median_response_time_hrs", "observed_count")
+RESPONSE_TIME_BY_PRIORITY_SQL = _mean_by_sql("priority", "response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+RESPONSE_TIME_BY_CATEGORY_SQL = _mean_by_sql("category", "response_time_hrs", 2, "average_response_time_hrs", "observed_count")
+AVG_RESOLUTION_TIME_SQL = _overall_sql("resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count")
+MEDIAN_RESOLUTION_TIME_SQL = _median_sql("resolution_time_hrs", "median_resolution_time_hrs", "resolved_ticket_count")
+RESOLUTION_TIME_BY_PRIORITY_SQL = _mean_by_sql(
+    "priority", "resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count"
+)
+RESOLUTION_TIME_BY_CATEGORY_SQL = _mean_by_sql(
+    "category", "resolution_time_hrs", 2, "average_resolution_time_hrs", "resolved_ticket_count"
+)
+AVG_RATING_SQL = _overall_sql("customer_rating", 4, "average_customer_rating", "rated_ticket_count")
+RATING_DISTRIBUTION_SQL = """
+SELECT CAST(round(customer_rating) AS BIGINT) AS rating, count(*) AS count
+FROM ticket_store WHERE customer_rating IS NOT NULL GROUP BY 1"""
+RATING_BY_PRIORITY_SQL = _mean_by_sql("priority", "customer_rating", 4, "average_rating", "rated_ticket_count")
+RATING_BY_CATEGORY_SQL = _mean_by_sql("category", "customer_rating", 4, "average_rating", "rated_ticket_count")
