@@ -82,7 +82,7 @@ def test_rules_table(spark):
 
 
 def test_search_filters(spark, data_dir):
-    featured = jobs._featured26(spark, f"{data_dir}/sf0.001")
+    featured = jobs.stored_with_features(spark, f"{data_dir}/sf0.001")
     pdf = featured.toPandas()
 
     def ids(**kw):
@@ -112,13 +112,13 @@ def test_search_filters(spark, data_dir):
     [dict(filters={"nope": 1}), dict(filters={"priority__between": 1}), dict(columns=["nope"]), dict(order_by="nope")],
 )
 def test_search_rejects_unknown_names(spark, data_dir, kwargs):
-    featured = jobs._featured26(spark, f"{data_dir}/sf0.001")
+    featured = jobs.stored_with_features(spark, f"{data_dir}/sf0.001")
     with pytest.raises(search.SearchError):
         search.ticket_search(featured, **kwargs)
 
 
 def test_lookup_limits(spark, data_dir):
-    featured = jobs._featured26(spark, f"{data_dir}/sf0.001")
+    featured = jobs.stored_with_features(spark, f"{data_dir}/sf0.001")
     everyone = featured.filter(F.col("agent_id") == "AGT-100").count()
     assert search.tickets_where(featured, "agent_id", "AGT-100", -1).count() == everyone
     assert search.tickets_where(featured, "agent_id", None).count() == 0

@@ -159,24 +159,25 @@ def ticket_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.featured_tickets(store(spark, folder))
 
 
-def _featured26(spark: SparkSession, folder: str) -> DataFrame:
+def stored_with_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26 stored columns: typed ticket columns and their features, in stored order."""
     return features.featured_tickets(store(spark, folder))
 
 
 def tickets_by_agent(spark: SparkSession, folder: str, agent_id: str = "AGT-100", limit: int = 100) -> DataFrame:
-    return search.tickets_where(_featured26(spark, folder), "agent_id", agent_id, limit)
+    return search.tickets_where(stored_with_features(spark, folder), "agent_id", agent_id, limit)
 
 
 def tickets_by_priority(spark: SparkSession, folder: str, priority: str = "Critical", limit: int = 100) -> DataFrame:
-    return search.tickets_where(_featured26(spark, folder), "priority", priority, limit)
+    return search.tickets_where(stored_with_features(spark, folder), "priority", priority, limit)
 
 
 def tickets_by_status(spark: SparkSession, folder: str, status: str = "Escalated", limit: int = 100) -> DataFrame:
-    return search.tickets_where(_featured26(spark, folder), "status", status, limit)
+    return search.tickets_where(stored_with_features(spark, folder), "status", status, limit)
 
 
 def ticket_by_id(spark: SparkSession, folder: str, ticket_id: str | None = None) -> DataFrame:
-    featured = _featured26(spark, folder)
+    featured = stored_with_features(spark, folder)
     if ticket_id is None:
         # Without an id, look up the table's first ticket id: one row of a top-1 query.
         first = store(spark, folder).agg(F.min("ticket_id")).first()[0]
@@ -196,7 +197,7 @@ def ticket_search(
 ) -> DataFrame:
     if filters is None:
         filters = {"priority__in": ["High", "Critical"], "status__ne": "Resolved", "issue_summary__like": "%a%"}
-    return search.ticket_search(_featured26(spark, folder), filters, columns, order_by, descending, limit, offset)
+    return search.ticket_search(stored_with_features(spark, folder), filters, columns, order_by, descending, limit, offset)
 
 
 def unresolved_over_24h(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
