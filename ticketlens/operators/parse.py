@@ -90,7 +90,7 @@ def parse_diagnostics(lines: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def typed_columns(df: DataFrame, with_order: bool = False) -> DataFrame:
-    """Project the contract's typed-line columns (optionally keeping ``exported_at``)."""
+    """Project the typed-line columns (optionally keeping ``exported_at``)."""
     cols = (["exported_at"] if with_order else []) + ["file_name", "line_no", *TYPED_FIELDS]
     return df.select(*cols)
 

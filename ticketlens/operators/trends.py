@@ -62,7 +62,7 @@ def agent_daily_scorecard(tickets: DataFrame, config: TicketConfig = DEFAULT_CON
 
 
 def backlog_by_day(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Open tickets at the end of each day from the first creation date to the reference date.
+    """Open tickets at the end of each day from the first creation date to the date of the latest creation time.
 
     A ticket opens at ``created_at`` and, when resolved with a known non-negative resolution
     time, closes ``resolution_time_hrs`` later; a close at or before midnight counts for that

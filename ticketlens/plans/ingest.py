@@ -2,8 +2,9 @@
 
 The load runs: accept files (required columns, at least one line) -> typed parse -> normalise
 whitespace and case -> keep the first line per ticket in file order -> derive the features ->
-check the table's constraints -> publish.  The cleaned rows are persisted because the reference
-time, the report, the constraint check and the write all read them.
+check the table's constraints -> publish.  The cleaned rows are persisted because the age
+baseline (their largest ``created_at``), the report, the constraint check and the write all read
+them.
 
 ``ticket_ingest`` returns the rows a load would write and does nothing else; ``load_exports``
 runs the whole load with its side effects and returns what happened.
