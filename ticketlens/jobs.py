@@ -73,7 +73,7 @@ def typed_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     files, rows = export_files(spark, folder), export_rows(spark, folder)
-    return _parse_diagnostics(exports.accepted_lines(files, rows), exports.accepted_files(files, rows))
+    return _parse_diagnostics(exports.accepted_lines(files, rows), exports.complete_headers(files))
 
 
 def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:

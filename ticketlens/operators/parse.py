@@ -53,8 +53,9 @@ def typed_parse(lines: DataFrame) -> DataFrame:
 def parse_diagnostics(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted file and header column: type, NULLs after parsing and failed conversions.
 
-    ``lines`` are raw lines of accepted files; ``accepted`` has one row per accepted file with
-    its header.  One aggregation pass counts every column of every file.
+    ``lines`` are raw lines of accepted files; ``accepted`` has one row per file with its header
+    (files without lines drop out in the join).  One aggregation pass counts every column of
+    every file.
     """
     counts = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("row_count"),

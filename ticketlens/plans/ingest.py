@@ -31,7 +31,7 @@ from ticketlens.operators.validation import (
 from ticketlens.sources import store
 from ticketlens.operators import sql_common as S
 from ticketlens.operators.validation import LOAD_CONSTRAINT_VIOLATIONS_SQL
-from ticketlens.sources.exports import accepted_files, accepted_lines, file_acceptance, rejected_files
+from ticketlens.sources.exports import accepted_lines, complete_headers, file_acceptance, rejected_files
 
 
 class LoadRefused(RuntimeError):
@@ -101,7 +101,7 @@ def load_exports(
     normalized = normalize(parsed, config)
     cleaned = clean(parsed, config).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        diagnostics = parse_diagnostics(lines, accepted_files(files, rows, config))
+        diagnostics = parse_diagnostics(lines, complete_headers(files, config))
         report = cleaned_validation_report(normalized, cleaned, config)
         stored_ids = None
         if mode == "append":

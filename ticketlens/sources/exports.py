@@ -85,6 +85,17 @@ def accepted_files(files: DataFrame, rows: DataFrame, config: TicketConfig = DEF
     return file_acceptance(files, rows, config).filter("accepted").select("file_name", "exported_at", "header")
 
 
+def complete_headers(files: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Files whose header names every required column.
+
+    Joined with their lines this gives exactly the lines of accepted files (a file without lines
+    adds none), without counting every file's lines first.
+    """
+    required = F.array(*[F.lit(c) for c in config.required_columns])
+    missing = F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))
+    return files.filter(F.size(missing) == 0).select("file_name", "exported_at", "header")
+
+
 def rejected_files(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Files that cannot load, with the required columns their header lacks."""
     return (
@@ -96,7 +107,7 @@ def rejected_files(files: DataFrame, rows: DataFrame, config: TicketConfig = DEF
 
 def accepted_lines(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw lines of accepted files, carrying their file's ``exported_at`` for file order."""
-    keep = accepted_files(files, rows, config).select("file_name", "exported_at")
+    keep = complete_headers(files, config).select("file_name", "exported_at")
     # Spread after the join: an exchange below it would give the lines runtime statistics and
     # invite adaptive execution to broadcast the lines instead of the (smaller) file table.
     lines = rows.join(keep, "file_name").select("exported_at", "file_name", "line_no", *RAW_FIELDS)
