@@ -189,3 +189,15 @@ def test_whitespace_set_is_pythons(spark):
     from ticketlens.functions.text import WHITESPACE_CHARS
 
     assert set(WHITESPACE_CHARS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+
+
+def test_header_join_gives_exactly_accepted_lines(spark, data_dir):
+    from ticketlens import jobs
+    from ticketlens.sources import exports
+
+    for folder in ("sf0.001", "odd"):
+        files, rows = jobs.export_files(spark, f"{data_dir}/{folder}"), jobs.export_rows(spark, f"{data_dir}/{folder}")
+        got = exports.accepted_lines(files, rows).select("file_name", "line_no")
+        accepted = exports.file_acceptance(files, rows).filter("accepted").select("file_name")
+        want = rows.join(accepted, "file_name").select("file_name", "line_no")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
