@@ -13,31 +13,60 @@ bucket.  They are counted first, and a window uses one of them only if it has no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ticketlens.llm.slices import text_slices
 from ticketlens.llm.storage import table
 
-WINDOW_WORDS, GROUP_WORDS = 35, 8
+WINDOW_WORDS, GROUP_WORDS = 35, 5
+SLICE_BYTES = 4 << 20  # text scanned at once
 BUCKET_BYTES = 4 << 20  # text expected in a bucket
-CROWDED = 2000  # surroundings from which a word group is avoided as a minimiser
-REMEMBERED_WORDS = 500_000
+CROWDED = 2000  # surroundings from which a word group is avoided as a minimiser, at least
+MOST_CROWDED = 1_000_000  # word groups avoided, at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x100000001B3
+    return tuple(np.cumprod(np.full(1 << bits, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+
+
+class Words(NamedTuple):
+    """The words of several texts: joined by single spaces, with offsets, text numbers and hashes."""
+
+    joined: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    owner: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Words:
+        data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+        space = (data == 32) | (data - np.uint8(9) < 5)
+        last = np.flatnonzero(~space[:-1] & space[1:])
+        owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), last, "right")
+        keep = ~space
+        keep[1:] |= keep[:-1]
+        joined = np.where(space, np.uint8(32), data)[keep]
+        ends = np.flatnonzero(joined == 32)
+        starts = np.append(0, ends[:-1] + 1)[: len(ends)]
+        power, inverse = _powers(max(22, len(joined).bit_length()))
+        sums = np.cumsum(joined * power[: len(joined)])
+        hashes = _mixed((sums[ends] - sums[starts] + joined[starts] * power[starts]) * inverse[starts])
+        return cls(joined.tobytes(), starts, ends, owner, hashes)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -67,75 +96,63 @@ def _rolling_min(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-class PassageScanner:
-    """Splits texts into runs of windows that share a minimiser."""
-
-    def __init__(self, window: int, crowded: np.ndarray):
-        self.window, self.group, self.crowded = window, min(GROUP_WORDS, window), crowded
-        self.hashes = _WordHashes()
-
-    def runs(self, texts: Iterable[str | None]) -> tuple[np.ndarray, ...]:
-        """Minimiser, text number, first word in the text, packed words, as parallel arrays or lists."""
-        words = [(t or "").encode().split() for t in texts]
-        counts = np.array([len(w) for w in words])
-        every = [w for row in words for w in row]
-        if len(every) < self.window:
-            return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), []
-        groups = _rolling(np.fromiter(map(self.hashes.__getitem__, every), np.uint64, len(every)), self.group) >> np.uint64(1)
-        if len(self.crowded):
-            at = np.minimum(np.searchsorted(self.crowded, groups), len(self.crowded) - 1)
-            groups |= (self.crowded[at] == groups).astype(np.uint64) << np.uint64(63)
-        least = _rolling_min(groups, self.window - self.group + 1)
-        owner = np.repeat(np.arange(len(words)), counts)
-        inside = owner[: len(least)] == owner[self.window - 1 :]
-        changes = np.ones(len(least), bool)
-        changes[1:] = (least[1:] != least[:-1]) | (owner[1 : len(least)] != owner[: len(least) - 1]) | ~inside[:-1]
-        starts = np.flatnonzero(changes & inside)
-        ends = np.append(np.flatnonzero(changes | ~inside), len(least))
-        ends = ends[np.searchsorted(ends, starts, "right")] + self.window - 1
-        packed, offsets = b" ".join(every), np.zeros(len(every) + 1, np.int64)
-        np.cumsum(np.fromiter(map(len, every), np.int64, len(every)) + 1, out=offsets[1:])
-        texts = [packed[a:b] for a, b in zip(offsets[starts].tolist(), (offsets[ends] - 1).tolist())]
-        first = np.concatenate([[0], np.cumsum(counts)])
-        return least[starts] & np.uint64((1 << 63) - 1), owner[starts], starts - first[owner[starts]], texts
+def minimiser_runs(texts: Sequence[str | None], window: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Runs of windows with the same minimiser: that, the text's number, the run's first word there, its words."""
+    words = Words.of([(t or "").encode() for t in texts])
+    if len(words.starts) < window:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), []
+    group = min(GROUP_WORDS, window)
+    groups = _rolling(words.hashes, group) >> np.uint64(1)
+    if len(crowded):
+        at = np.minimum(np.searchsorted(crowded, groups), len(crowded) - 1)
+        groups |= (crowded[at] == groups).astype(np.uint64) << np.uint64(63)
+    least = _rolling_min(groups, window - group + 1)
+    owner = words.owner[: len(least)]
+    inside = owner == words.owner[window - 1 :]
+    changes = np.ones(len(least), bool)
+    changes[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])
+    edges = np.append(np.flatnonzero(changes), len(least))
+    starts, lasts = edges[:-1], edges[1:] + window - 2
+    starts, lasts = starts[inside[starts]], lasts[inside[starts]]
+    packed = [words.joined[a:b] for a, b in zip(words.starts[starts].tolist(), words.ends[lasts].tolist())]
+    first = np.searchsorted(words.owner, owner[starts])
+    return least[starts] & np.uint64((1 << 63) - 1), owner[starts], starts - first, packed
 
 
 def repeated_windows(passages: list[bytes], copies: np.ndarray, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per distinct passage the word spans covered by windows that occur at least twice.
 
     ``copies`` says how often each passage occurs.  Windows are grouped by hash and then compared
-    word by word with the first of their group; groups that differ are separated by their words.
+    with the text of the first of their group; groups that differ are separated by their texts.
     """
-    codes: dict[bytes, int] = defaultdict(lambda: len(codes))
-    words = [p.split(b" ") for p in passages]
-    sizes = np.array([len(w) for w in words])
-    every = np.fromiter((codes[w] for row in words for w in row), np.int64, int(sizes.sum()))
-    ends = np.cumsum(sizes)
-    owner = np.repeat(np.arange(len(sizes)), sizes - window + 1)
-    starts = np.arange(len(owner)) + owner * (window - 1)
-    hashes = _rolling(_mixed(every.astype(np.uint64) + MIX), window)[starts]
+    words = Words.of(passages)
+    starts = np.flatnonzero(words.owner[: 1 - window or None] == words.owner[window - 1 :])
+    owner = words.owner[starts]
+    hashes = _rolling(words.hashes, window)[starts]
     order = np.argsort(hashes, kind="stable")
     firsts = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
     numbers = np.diff(np.append(firsts, len(order)))
-    weights = np.add.reduceat(copies[owner][order], firsts)
     repeated = np.zeros(len(owner), bool)
-    repeated[order] = np.repeat(weights > 1, numbers)
+    repeated[order] = np.repeat(np.add.reduceat(copies[owner][order], firsts) > 1, numbers)
     several = np.repeat(numbers > 1, numbers)
     members, leaders = order[several], order[np.repeat(firsts, numbers)[several]]
-    span, differ = np.arange(window), np.zeros(len(members), bool)
-    for at in range(0, len(members), 1 << 16):
-        a, b = starts[members[at : at + (1 << 16)]], starts[leaders[at : at + (1 << 16)]]
-        differ[at : at + (1 << 16)] = (every[a[:, None] + span] != every[b[:, None] + span]).any(1)
+    begin, end = words.starts[starts], words.ends[starts + window - 1]
+    text = words.joined
+    pairs = zip(*(x.tolist() for x in (begin[members], end[members], begin[leaders], end[leaders])))
+    differ = np.fromiter((text[a:b] != text[c:d] for a, b, c, d in pairs), bool, len(members))
     if differ.any():
         unsure = members[np.isin(leaders, leaders[differ])]
-        _, group = np.unique(every[starts[unsure][:, None] + span], axis=0, return_inverse=True)
-        repeated[unsure] = np.bincount(group.ravel(), copies[owner[unsure]])[group.ravel()] > 1
+        found: dict[bytes, int] = defaultdict(int)
+        texts = [text[begin[i] : end[i]] for i in unsure]
+        for i, t in zip(unsure, texts):
+            found[t] += int(copies[owner[i]])
+        repeated[unsure] = [found[t] > 1 for t in texts]
     hit = np.flatnonzero(repeated)
-    fresh = np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)) if len(hit) else np.zeros(0, bool)
-    begin, last = hit[fresh], hit[np.append(fresh[1:], True)] if len(hit) else hit
-    base = ends - sizes
-    begins, stops = starts[begin] - base[owner[begin]], starts[last] - base[owner[begin]] + window
-    cuts = np.searchsorted(owner[begin], np.arange(len(sizes) + 1))
+    fresh = np.append(True, (np.diff(starts[hit]) > 1) | (np.diff(owner[hit]) > 0))[: len(hit)]
+    opening, closing = hit[fresh], hit[np.append(fresh[1:], True)[: len(hit)]]
+    base = np.searchsorted(words.owner, owner[opening])
+    begins, stops = starts[opening] - base, starts[closing] - base + window
+    cuts = np.searchsorted(owner[opening], np.arange(len(passages) + 1))
     return [(begins[a:b], stops[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
@@ -146,9 +163,8 @@ def _packed_runs(docs: DataFrame, window: int, crowded: np.ndarray, buckets: int
     """Runs of windows by bucket, each distinct passage of a slice once and all compressed together."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = PassageScanner(window, crowded)
-        for part in text_slices(batches):
-            least, owner, start, texts = scanner.runs(part.column("text").to_pylist())
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            least, owner, start, texts = minimiser_runs(part.column("text").to_pylist(), window, crowded)
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             bucket = (_mixed(least) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -173,19 +189,20 @@ SPAN_SCHEMA = "doc_id long, begins array<int>, ends array<int>"
 
 
 def _crowded_groups(docs: DataFrame, window: int) -> np.ndarray:
-    """Word groups that are minimisers in more than ``CROWDED`` surroundings, counted over all texts."""
+    """Word groups that are minimisers in more than ``CROWDED`` surroundings, counted over all texts.
+
+    Which groups are avoided only changes the sizes of buckets, never which windows meet.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = PassageScanner(window, np.zeros(0, np.uint64))
-        for part in text_slices(batches):
-            least, _, _, texts = scanner.runs(part.column("text").to_pylist())
+        for part in text_slices(batches, limit=SLICE_BYTES):
+            least, _, _, texts = minimiser_runs(part.column("text").to_pylist(), window, np.zeros(0, np.uint64))
             different = np.fromiter({hash((m, t)): i for i, (m, t) in enumerate(zip(least.tolist(), texts))}.values(), int)
             value, number = np.unique(least[different], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(value.astype(np.int64)), pa.array(number)], ["least", "number"])
 
     counted = docs.mapInArrow(count, "least long, number long").groupBy("least").agg(F.sum("number").alias("number"))
-    # At most the corpus's windows / CROWDED values, and in practice only those of boilerplate lines.
-    found = counted.where(F.col("number") > CROWDED).select("least").toPandas()["least"]
+    found = counted.where(F.col("number") > CROWDED).orderBy(F.desc("number"), "least").limit(MOST_CROWDED).select("least").toPandas()["least"]
     return np.sort(found.to_numpy(np.int64).astype(np.uint64))
 
 
@@ -195,7 +212,7 @@ def _key(doc_id: Column) -> Column:
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, spans``: the word ranges of each document covered by windows that occur elsewhere too."""
+    """``doc_id, begins, ends``: the word ranges of each document covered by windows that occur elsewhere too."""
     docs = docs.select(_key(docs["doc_id"]).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 3 * size // BUCKET_BYTES + 1
@@ -221,28 +238,25 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     runs = _packed_runs(docs, window, _crowded_groups(docs, window), buckets)
     found = runs.groupBy("bucket").applyInArrow(find, SPAN_SCHEMA)
-    return found.groupBy("doc_id").agg(F.collect_list(F.arrays_zip("begins", "ends")).alias("spans"))
+    return found.groupBy("doc_id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("begins", "ends")))
 
 
-def kept_words(text: str | None, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
+def kept_words(text: str | None, begins: Sequence[int] | None, ends: Sequence[int] | None) -> tuple[int, int, str]:
     """Number of words, of removed words, and the other words joined by one space."""
     words = (text or "").encode().split()
+    if begins is None:
+        return len(words), 0, b" ".join(words).decode()
     steps = np.zeros(len(words) + 1, np.int64)
-    for begin, end in spans:
-        steps[min(begin, len(words))] += 1
-        steps[min(end, len(words))] -= 1
-    keep = np.cumsum(steps[:-1]) == 0
-    return len(words), len(words) - int(keep.sum()), b" ".join(w for w, k in zip(words, keep.tolist()) if k).decode()
-
+    np.add.at(steps, np.minimum(begins, len(words)), 1)
+    np.add.at(steps, np.minimum(ends, len(words)), -1)
+    kept = [words[i] for i in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
+    return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
-def without_spans(text: Column, spans: Column) -> Column:
-    @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, spans in parts:
-            rows = [kept_words(t, [(x["begins"], x["ends"]) for run in (s if s is not None else ()) for x in run]) for t, s in zip(texts, spans)]
-            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return cut(text, spans)
+@F.pandas_udf(StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())]))
+def without_spans(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    """``kept_words`` of each row."""
+    return pd.DataFrame(map(kept_words, texts, begins, ends), columns=["n_words", "n_removed", "kept"])
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -253,10 +267,10 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     share an id, or have none, lose the positions that are repeated in any of them.  Columns of
     ``docs`` with the names of new ones are replaced.
     """
-    spans = repeated_spans(docs, window).select(F.col("doc_id").alias("_repeated_id"), F.col("spans").alias("_repeated_spans"))
+    spans = repeated_spans(docs, window).toDF("_repeated_id", "_begins", "_ends")
     joined = docs.join(spans, _key(docs["doc_id"]) == F.col("_repeated_id"), "left")
     others = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    return joined.withColumn("_cut", without_spans(docs["text"], F.col("_repeated_spans"))).select(*others, "_cut.*")
+    return joined.withColumn("_cut", without_spans(docs["text"], "_begins", "_ends")).select(*others, "_cut.*")
 
 
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
