@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,18 +19,32 @@ def tokenizer_file(name: str = VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Letters, other than ASCII ones too, that may end in an ASCII letter with a full stop or comma.
+PLAIN_WORD = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([.,])|[A-Za-z\x80-\xff]+")
+
+
 class _WordIds(dict):
-    """Little-endian unsigned 32-bit ids by word, encoded at first use."""
+    """Little-endian unsigned 32-bit ids by word, encoded at first use.
+
+    With ``fold``, capitals and a closing mark do not make another word to encode.
+    """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, fold: bool):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.fold = tokenizer, fold
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
+        plain = PLAIN_WORD.fullmatch(word) if self.fold else None
+        if plain and plain[2]:
+            packed = self[plain[1].lower()] + self[plain[2]]
+        elif plain and (lower := word.lower()) != word:
+            packed = self[lower]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            packed = np.array(ids, "<u4").tobytes()
+        self[word] = packed
         return packed
 
 
@@ -43,7 +58,8 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         one = self._whole("a")
-        self.words = _WordIds(self.tokenizer) if self._whole(" a\n a\ta ") == one * 3 else None
+        fold = self._whole("The. COM, end.") == b"".join(map(self._whole, ("the", ".", "com", ",", "end", ".")))
+        self.words = _WordIds(self.tokenizer, fold) if self._whole(" a\n a\ta ") == one * 3 else None
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
