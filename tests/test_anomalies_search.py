@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ticketlens import jobs
 from ticketlens.operators import anomalies, search
 from ticketlens.operators.features import featured_tickets
-from ticketlens.functions.ordering import rank_by
+from ticketlens.functions.ordering import rank_by_time
 
 SCHEMA = (
     "ticket_id string, created_at timestamp_ntz, category string, priority string, status string, "
@@ -28,57 +30,51 @@ def _thresholds(spark, values):
     return anomalies.iqr_thresholds(_values(spark, values), "v").first().asDict()
 
 
-def test_iqr_thresholds_interpolate_linearly(spark):
-    got = _thresholds(spark, [10.0, 12.0, 14.0, 16.0, 18.0, 20.0, 22.0, 24.0])
-    assert (got["q1"], got["q3"], got["iqr"], got["upper_bound"], got["lower_bound"]) == (13.5, 20.5, 7.0, 31.0, 3.0)
-    assert got["sample_size"] == 8 and got["has_sufficient_data"]
-
-
-def test_iqr_thresholds_need_four_values_and_skip_nan(spark):
-    assert _thresholds(spark, [10.0, 20.0, 30.0])["q1"] is None
-    assert not _thresholds(spark, [10.0, 20.0, 30.0])["has_sufficient_data"]
-    got = _thresholds(spark, [10.0, 20.0, float("nan"), 30.0, 40.0])
-    assert got["sample_size"] == 4 and got["has_sufficient_data"]
-    flat = _thresholds(spark, [5.0, 5.0, 5.0, 5.0])
-    assert flat["iqr"] == 0 and flat["upper_bound"] == 5
-
-
-def _ticket(tid, prio, status, age, res):
-    return (tid, R - dt.timedelta(hours=age), "General", prio, status, 1.0, res, "AGT-101", None, "s")
-
-
-def test_rules_table(spark):
-    df = spark.createDataFrame(
-        [
-            _ticket("T-01", "Low", "Open", 10, None),
-            _ticket("T-02", "High", "Open", 30, None),
-            _ticket("T-03", "Critical", "Open", 5, None),
-            _ticket("T-04", "High", "Resolved", 50, 10.0),
-            _ticket("T-05", "Low", "Resolved", 100, 60.0),
-            _ticket("T-06", "Critical", "Escalated", 200, None),
-            _ticket("T-07", "Low", "Resolved", 0, 0.0),
-            _ticket("T-08", "Low", "Resolved", 0, 12.0),
-            _ticket("T-09", "Low", "Resolved", 0, 14.0),
-        ],
-        SCHEMA,
-    )
-    records = anomalies.anomaly_records(featured_tickets(df))
-    got = sorted((r["ticket_id"], r["anomaly_type"]) for r in records.collect())
-    assert got == [
-        ("T-02", "HIGH_PRIORITY_UNRESOLVED_OVER_24H"),
-        ("T-03", "CRITICAL_UNRESOLVED"),
-        ("T-05", "LONG_RESOLUTION_TIME"),
-        ("T-05", "STATISTICAL_LONG_RESOLUTION"),
-        ("T-06", "CRITICAL_UNRESOLVED"),
-        ("T-06", "HIGH_PRIORITY_UNRESOLVED_OVER_24H"),
-    ]
-    reasons = {r["anomaly_type"]: r["reason"] for r in records.filter(F.col("ticket_id") == "T-05").collect()}
-    assert reasons["LONG_RESOLUTION_TIME"] == "Resolution time (60.0h) exceeds 48-hour operational threshold."
-    assert reasons["STATISTICAL_LONG_RESOLUTION"].startswith("Resolution time (60.0h) exceeds the statistical IQR upper bound")
-    summary = anomalies.anomaly_summary(records).first().asDict()
-    assert summary == dict(total_anomalies=6, critical=2, high=2, medium=2, unique_tickets_flagged=4)
-    digest = anomalies.anomaly_digest(records).collect()
-    assert [(r["position"], r["ticket_id"]) for r in digest][:3] == [(1, "T-06"), (2, "T-02"), (3, "T-06")]
+@pytest.mark.parametrize("size", [4, 5, 18, 101])
+def test_iqr_thresholds_interpolate_linearly(spark, size):
+    values = np.random.default_rng(size).gamma(2.0, 9.0, size).round(2)
+    got = _thresholds(spark, [*values.tolist(), None, float("nan")])
+    q1, q3 = np.quantile(values, [0.25, 0.75])
+    assert (got["q1"], got["q3"]) == (pytest.approx(q1), pytest.approx(q3))
+    # Bounds have four decimals, and a duration's lower bound is not negative.
+    assert got["upper_bound"] == pytest.approx(q3 + 1.5 * (q3 - q1), abs=6e-5)
+    assert got["lower_bound"] == pytest.approx(max(0.0, q1 - 1.5 * (q3 - q1)), abs=6e-5)
+    assert got["sample_size"] == size and got["has_sufficient_data"]
+
+
+def test_iqr_thresholds_of_too_few_or_equal_values(spark):
+    few = _thresholds(spark, [0.5, 71.0, None, float("nan")])
+    assert few["q1"] is None and not few["has_sufficient_data"]
+    equal = _thresholds(spark, [2.25] * 9)
+    assert equal["iqr"] == 0 and equal["upper_bound"] == equal["lower_bound"] == 2.25
+
+
+def test_every_combination_trips_the_rules_it_should(spark):
+    """All priorities, statuses, ages and resolution times together, checked rule by rule."""
+    rows = []
+    for priority, status, age, hours in itertools.product(
+        ("Medium", "High", "Critical", "Odd"), ("Open", "Escalated", "Resolved", "Waiting"), (23.5, 24.0, 24.5), (None, 6.0, 48.0, 49.5, 700.0)
+    ):
+        created = R - dt.timedelta(hours=age)
+        rows.append((f"K{len(rows):03d}", created, "Billing", priority, status, 1.0, hours, "AGT-155", None, "made up"))
+    rows.append(("NOW", R, "Billing", "Medium", "Resolved", 1.0, 6.0, "AGT-155", None, "made up"))
+    expected = set()
+    observed = [r[6] for r in rows if r[6] is not None]
+    q1, q3 = np.quantile(observed, [0.25, 0.75])
+    for ticket_id, created, _, priority, status, _, hours, *_ in rows:
+        open_still = status in ("Open", "Escalated")
+        if open_still and priority in ("High", "Critical") and R - created > dt.timedelta(hours=24):
+            expected.add((ticket_id, "HIGH_PRIORITY_UNRESOLVED_OVER_24H"))
+        if open_still and priority == "Critical":
+            expected.add((ticket_id, "CRITICAL_UNRESOLVED"))
+        if hours is not None and hours > 48:
+            expected.add((ticket_id, "LONG_RESOLUTION_TIME"))
+        if hours is not None and hours > q3 + 1.5 * (q3 - q1):
+            expected.add((ticket_id, "STATISTICAL_LONG_RESOLUTION"))
+    records = anomalies.anomaly_records(featured_tickets(spark.createDataFrame(rows, SCHEMA)))
+    assert {(r["ticket_id"], r["anomaly_type"]) for r in records.collect()} == expected
+    summary = anomalies.anomaly_summary(records).first()
+    assert summary["total_anomalies"] == len(expected) and summary["unique_tickets_flagged"] == len({t for t, _ in expected})
 
 
 def test_search_filters(spark, data_dir):
@@ -105,6 +101,11 @@ def test_search_filters(spark, data_dir):
     expected = pdf.sort_values(["created_at", "ticket_id"], ascending=[False, True]).ticket_id.tolist()[3:8]
     assert [r[0] for r in page.collect()] == expected
     assert search.ticket_search(featured, limit=-5).count() == 1
+    assert ids(filters={"priority_level": 2.5}) == ids(filters={"priority_level": "many"}) == []
+    assert ids(filters={"priority_level__gte": 2.5}) == sorted(pdf.loc[pdf.priority_level >= 3, "ticket_id"])
+    assert ids(filters={"priority_level__in": [2.5, "3"]}) == sorted(pdf.loc[pdf.priority_level == 3, "ticket_id"])
+    middle = pdf.created_at.sort_values().iloc[len(pdf) // 2].to_pydatetime()
+    assert ids(filters={"created_at__lt": middle}) == sorted(pdf.loc[pdf.created_at < middle, "ticket_id"])
 
 
 @pytest.mark.parametrize(
@@ -125,10 +126,10 @@ def test_lookup_limits(spark, data_dir):
     assert search.ticket_by_id(featured, "absent").count() == 0
 
 
-def test_rank_by_matches_sorted_positions(spark):
+def test_rank_by_time_matches_sorted_positions(spark):
     rows = [(f"f{i:03d}", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=(i * 37) % 101)) for i in range(101)]
     df = spark.createDataFrame(rows, "file_name string, exported_at timestamp_ntz").repartition(7)
-    ranked = {r["file_name"]: r["rank"] for r in rank_by(df, ["exported_at", "file_name"], "rank").collect()}
+    ranked = {r["file_name"]: r["rank"] for r in rank_by_time(df, "exported_at", "file_name", "rank").collect()}
     expected = {name: i + 1 for i, (name, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert ranked == expected
 

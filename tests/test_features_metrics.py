@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,24 +27,34 @@ def _t(tid, age_h, cat, prio, status, resp, res, rating, agent="AGT-101"):
     return (tid, R - dt.timedelta(hours=age_h), cat, prio, status, resp, res, agent, rating, "text")
 
 
-def test_features_of_four_tickets(spark):
-    df = tickets(
-        spark,
-        [
-            _t("T1", 10, "General", "Low", "Resolved", 0.5, 10.0, 2.0),
-            _t("T2", 30, "Billing", "Medium", "Open", 2.0, None, None),
-            _t("T3", 50, "Technical", "High", "Escalated", 8.0, None, None),
-            _t("T4", 0, "Billing", "Critical", "Open", 26.0, None, None),
-        ],
-    )
-    rows = {r["ticket_id"]: r for r in featured_tickets(df).collect()}
-    assert [rows[t]["priority_level"] for t in ("T1", "T2", "T3", "T4")] == [1, 2, 3, 4]
-    assert rows["T1"]["unresolved_age_hours"] is None and rows["T2"]["unresolved_age_hours"] == pytest.approx(30)
-    assert [rows[t]["is_unresolved_over_24h"] for t in ("T1", "T2", "T3", "T4")] == [False, True, True, False]
-    assert rows["T4"]["is_critical_unresolved"] and not rows["T3"]["is_critical_unresolved"]
-    assert rows["T1"]["low_customer_rating"] and not rows["T2"]["low_customer_rating"]
-    assert rows["T4"]["priority_category"] == "Critical_Billing"
-    assert rows["T4"]["response_time_bucket"] == ">24h"
+def test_features_around_the_service_limit(spark):
+    statuses, ages = ("Escalated", "Resolved", "Open"), (0, 24, 24.25, 500)
+    made = [_t(f"{s}-{a}", a, "Technical", "Critical", s, 3.0, 7.5 if s == "Resolved" else None, a / 125) for s in statuses for a in ages]
+    for row in featured_tickets(tickets(spark, made)).collect():
+        status, age = row["ticket_id"].split("-")
+        waiting, age = status != "Resolved", float(age)
+        assert row["ticket_age_hours"] == age and row["unresolved_age_hours"] == (age if waiting else None)
+        assert row["is_unresolved_over_24h"] == (waiting and age > 24)
+        assert row["is_critical_unresolved"] == waiting and row["has_resolution_time"] != waiting
+        assert row["low_customer_rating"] == (age / 125 < 3)
+        assert (row["priority_level"], row["priority_category"], row["response_time_bucket"]) == (4, "Critical_Technical", "1-4h")
+
+
+def test_a_given_time_does_not_shift_with_the_process_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = featured_tickets(tickets(spark, [_t("T", 10, "General", "Low", "Open", 1.0, None, None)]), R)
+        assert row.select("ticket_age_hours").first()[0] == row.select(F.timestamp_diff("SECOND", "created_at", F.lit(str(R)).cast("timestamp_ntz")) / 3600).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_means_of_very_large_and_very_fine_values(spark):
+    df = spark.createDataFrame([(1, 1e20), (1, 1e20), (2, 0.0049999999), (3, 1e-12), (3, 3.0)], "k int, v double")
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_away(F.col("v"), 2).alias("m")).collect()}
+    assert got == {1: 1e20, 2: 0.0, 3: 1.5}
 
 
 def test_bucket_edges_are_left_closed(spark):

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ticketlens import jobs
 from ticketlens.config import REQUIRED_COLUMNS
 from ticketlens.plans import ingest
 from ticketlens.sources import store
@@ -107,3 +108,21 @@ def test_appended_table_is_unchanged_when_refused(spark):
     violations = spark.createDataFrame([("f", 1, "TKT-1", "already_stored")], "file_name string, line_no bigint, ticket_id string, rule string")
     assert ingest.appended_table(stored, stored, violations).count() == 1
     assert ingest.appended_table(stored, stored, violations.limit(0)).count() == 2
+
+
+def test_first_append_creates_the_table_and_jobs_read_it(spark, tmp_path):
+    table = f"{tmp_path}/ticket_store.parquet"
+    assert ingest.load_exports(*_exports(spark, [_line("a.csv", 1, "TKT-5")]), table, "append").rows_written == 1
+    assert ingest.load_exports(*_exports(spark, [_line("a.csv", 1, "TKT-6")]), table, "append").rows_written == 1
+    assert [tuple(r) for r in jobs.count_by_agent(spark, str(tmp_path)).collect()] == [("AGT-101", 2)]
+
+
+def test_append_to_plain_parquet_keeps_its_rows(spark, tmp_path, data_dir):
+    table = f"{tmp_path}/ticket_store.parquet"
+    before = spark.read.parquet(f"{data_dir}/sf0.001/ticket_store.parquet")
+    before.write.parquet(table)
+    ingest.load_exports(*_exports(spark, [_line("a.csv", 1, "TKT-new")]), table, "append")
+    assert jobs.total_tickets(spark, str(tmp_path)).first()[0] == before.count() + 1
+    with pytest.raises(ingest.LoadRefused):
+        ingest.load_exports(*_exports(spark, [_line("a.csv", 1, "TKT-new")]), table, "append")
+    assert jobs.ticket_by_id(spark, str(tmp_path), "TKT-new").count() == 1

@@ -1,62 +1,21 @@
-"""Distributed 1-based ranks over a unique sort key.
-
-A window ordered without a partition runs in a single task; this one range-partitions the rows,
-numbers them inside each partition and adds the row counts of the partitions before it.  The
-numbered rows are checkpointed first, so the partition boundaries chosen by sampling are fixed
-for both the counts and the rows they are added to.
-"""
+"""Ranks over a whole table without ordering it in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; an error when none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
-
 
-def rank_by(df: DataFrame, order_cols: list[str], rank_col: str) -> DataFrame:
-    """Append ``rank_col``: the row's 1-based position in the order of ``order_cols``.
+def rank_by_time(df: DataFrame, time_col: str, key_col: str, rank_col: str) -> DataFrame:
+    """Append ``rank_col``: the row's 1-based position by ``time_col``, ties by ``key_col``.
 
-    The key must be unique.  Only one small row per partition passes through a single task.
+    Rows are numbered within their hour, and the rows of all earlier hours are added.  Only one small
+    row for each hour passes through a single task.  Neither column may be null.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    numbered = (
-        df.repartitionByRange(*order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .checkpoint(eager=True)
-    )
-    offsets = (
-        numbered.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_offset")
-    )
-    # One row per partition of the range exchange: its size is bounded by the partition count.
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-        .drop("_part", "_pos", "_offset")
-    )
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    timed = df.withColumn("_hour", hour)
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = timed.groupBy("_hour").agg(F.count("*").alias("_rows"))
+    hours = hours.select("_hour", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_hour").orderBy(time_col, key_col))
+    return timed.withColumn("_within", within).join(hours, "_hour").withColumn(rank_col, F.col("_before") + F.col("_within")).drop("_hour", "_before", "_within")

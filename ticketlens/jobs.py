@@ -2,7 +2,8 @@
 
 The folder holds ``export_files.parquet`` (one row per received CSV export), ``export_rows.parquet``
 (one row per data line, every field as raw text) and ``ticket_store.parquet`` (the stored ticket
-table).  Every job reads whole tables and returns a lazy DataFrame; nothing is collected.
+table).  Every job reads whole tables and returns a DataFrame.  Most run nothing until it is used;
+``ticket_by_id`` without an id, ``ticket_ingest_append`` and the models run Spark jobs when called.
 """
 
 from __future__ import annotations
@@ -23,12 +24,19 @@ from ticketlens.sources.store import read_tickets
 
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
-    return read_tickets(spark, f"{folder}/ticket_store.parquet").select(*REQUIRED_COLUMNS, "loaded_at")
+    return read_tickets(spark, f"{folder}/ticket_store.parquet").select(*REQUIRED_COLUMNS)
+
+
+def dated_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored tickets with ``loaded_at``, which is null where a load did not record it."""
+    stored = read_tickets(spark, f"{folder}/ticket_store.parquet")
+    loaded_at = F.col("loaded_at") if "loaded_at" in stored.columns else F.lit(None).cast("timestamp_ntz").alias("loaded_at")
+    return stored.select(*REQUIRED_COLUMNS, loaded_at)
 
 
 def featured_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tickets with their features, aged against the table's largest ``created_at``."""
-    return features.ticket_features(store(spark, folder).drop("loaded_at"))
+    return features.ticket_features(store(spark, folder))
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +152,7 @@ def ticket_ingest_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.ticket_upsert(store(spark, folder), normalized(spark, folder))
+    return merge.ticket_upsert(dated_store(spark, folder), normalized(spark, folder))
 
 
 def export_vs_store_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,13 +198,11 @@ def ticket_search(
     folder: str,
     filters: dict | None = None,
     columns: list[str] | None = None,
-    order_by: str | None = "created_at",
-    descending: bool = True,
+    order_by: str | None = None,
+    descending: bool = False,
     limit: int = 100,
     offset: int = 0,
 ) -> DataFrame:
-    if filters is None:
-        filters = {"priority__in": ["High", "Critical"], "status__ne": "Resolved", "issue_summary__like": "%a%"}
     return search.ticket_search(stored_with_features(spark, folder), filters, columns, order_by, descending, limit, offset)
 
 

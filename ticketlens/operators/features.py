@@ -21,7 +21,7 @@ _MICROS_PER_HOUR = 3_600_000_000.0
 def reference_time(df: DataFrame, at: _dt.datetime | None = None) -> Column:
     """``R`` as a column: the given time, else the largest ``created_at`` of ``df``."""
     if at is not None:
-        return F.lit(at).cast("timestamp_ntz")
+        return F.lit(at.isoformat(" ")).cast("timestamp_ntz")  # as text, so no time zone shifts it
     return df.select(F.max("created_at")).scalar()
 
 

@@ -70,12 +70,18 @@ class SearchError(ValueError):
 
 
 def _literal(value: Any, dtype: T.DataType) -> Column:
-    """A literal coerced to the column's type, so flags compare as booleans and times as timestamps."""
+    """A literal to compare with a column of type ``dtype``.
+
+    Numbers keep their fractions beside whole-number columns, and times keep their clock reading in
+    every time zone.  Text that is no number or time becomes null, which matches nothing.
+    """
     if isinstance(dtype, T.BooleanType):
         if isinstance(value, str):
             value = value.strip().lower() in ("1", "true", "t", "yes")
         return F.lit(bool(value))
-    return F.lit(value).cast(dtype)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(str(value) if isinstance(value, str) else float(value)).try_cast("double")
+    return F.lit(str(value)).try_cast(dtype)
 
 
 def filter_condition(column: Column, op: str, value: Any, dtype: T.DataType) -> Column:
@@ -151,8 +157,7 @@ TICKETS_BY_STATUS_SQL = f"SELECT * FROM ({FEATURED}) WHERE status = 'Escalated'
 TICKET_BY_ID_SQL = f"SELECT * FROM ({FEATURED}) WHERE ticket_id = (SELECT min(ticket_id) FROM ticket_store)"
 TICKET_SEARCH_SQL = f"""
 SELECT * FROM ({FEATURED})
-WHERE priority IN ('High', 'Critical') AND status <> 'Resolved' AND issue_summary ILIKE '%a%'
-ORDER BY created_at DESC NULLS LAST, ticket_id LIMIT 100"""
+ORDER BY ticket_id LIMIT 100"""
 
 _BACKLOG = ", ".join(BACKLOG_COLUMNS)
 _OVER = f"is_unresolved AND ticket_age_hours > {DEFAULT_CONFIG.sla_hours}"

@@ -16,6 +16,9 @@ from ticketlens.operators.sql_common import mean, q
 from ticketlens.operators.metrics import is_resolved, is_unresolved
 
 
+LONGEST_HOURS = 10_000_000.0  # over a thousand years: longer ones would leave the range of timestamps
+
+
 def daily_ticket_volume(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tickets created per calendar day and category, with how many are resolved and unresolved now."""
     return (
@@ -73,7 +76,7 @@ def backlog_by_day(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) ->
     unresolved = status.isin(*config.unresolved_statuses)
     closes = (status == config.resolved_status) & hours.isNotNull() & (hours >= 0)
     created_day = F.to_date("created_at")
-    closed_at = F.timestamp_add("MICROSECOND", F.round(hours * 3_600_000_000.0).cast("bigint"), F.col("created_at"))
+    closed_at = F.timestamp_add("MICROSECOND", F.round(F.least(hours, F.lit(LONGEST_HOURS)) * 3_600_000_000.0).cast("bigint"), F.col("created_at"))
     # The last day whose closing midnight is at or after the close instant.
     close_day = F.greatest(created_day, F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), closed_at)))
     counted = tickets.filter(F.coalesce(unresolved | closes, F.lit(False))).select(

@@ -104,7 +104,7 @@ def load_exports(
         diagnostics = parse_diagnostics(lines, complete_headers(files, config))
         report = cleaned_validation_report(normalized, cleaned, config)
         stored_ids = None
-        if mode == "append":
+        if mode == "append" and store.table_exists(spark, table):
             stored_ids = store.read_tickets(spark, table).select("ticket_id")
         violations = load_constraint_violations(cleaned, stored_ids, config)
         if not violations.isEmpty():

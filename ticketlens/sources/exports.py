@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, EXTRA_COLUMNS, TicketConfig
-from ticketlens.functions.ordering import rank_by
+from ticketlens.functions.ordering import rank_by_time
 from ticketlens.operators.sql_common import FILE_CHECK
 
 # Columns that order export lines in file order.
@@ -24,20 +24,6 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, keys: list[str], scan: DataFrame | None = None) -> DataFrame:
-    """Hash-partition ``df`` over every core when its input scan yields fewer splits than cores.
-
-    Parsing export text is CPU-bound and runs in the scan tasks; a table stored as one large
-    row group would otherwise be parsed by a single task.  At cluster scale the scan already has
-    more splits than cores and ``df`` is returned unchanged, with no extra shuffle.  ``scan`` is
-    the plain table scan feeding ``df``; only its splits are counted, so nothing runs here.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_export_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -108,15 +94,12 @@ def rejected_files(files: DataFrame, rows: DataFrame, config: TicketConfig = DEF
 def accepted_lines(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw lines of accepted files, carrying their file's ``exported_at`` for file order."""
     keep = complete_headers(files, config).select("file_name", "exported_at")
-    # Spread after the join: an exchange below it would give the lines runtime statistics and
-    # invite adaptive execution to broadcast the lines instead of the (smaller) file table.
-    lines = rows.join(keep, "file_name").select("exported_at", "file_name", "line_no", *RAW_FIELDS)
-    return spread(lines, ["file_name", "line_no"], scan=rows)
+    return rows.join(keep, "file_name").select("exported_at", "file_name", "line_no", *RAW_FIELDS)
 
 
 def export_scan(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Every line of a listed file, untouched, with its file's 1-based arrival rank."""
-    ranked = rank_by(files.select("file_name", "exported_at"), ["exported_at", "file_name"], "file_rank")
+    ranked = rank_by_time(files.select("file_name", "exported_at"), "exported_at", "file_name", "file_rank")
     return rows.join(ranked.select("file_name", "file_rank"), "file_name").select(
         "file_name", "line_no", "file_rank", *RAW_FIELDS
     )

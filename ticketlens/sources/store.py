@@ -71,11 +71,27 @@ def committed_parts(spark: SparkSession, table: str) -> list[str]:
     return [f"{table.rstrip('/')}/{name}" for name in text.splitlines() if name.strip()]
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the table has committed rows or plain Parquet files."""
+    return bool(committed_parts(spark, table) or _plain_files(spark, table))
+
+
+def _plain_files(spark: SparkSession, table: str) -> list[str]:
+    """Names of the Parquet files that lie directly in a folder written without commits."""
+    fs, folder = _fs(spark, table)
+    if not fs.exists(folder) or _read_text(spark, f"{table.rstrip('/')}/{COMMIT_FILE}"):
+        return []
+    if fs.getFileStatus(folder).isFile():
+        raise ValueError(f"{table} is a single file; a ticket table that grows must be a folder")
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isFile()]
+    return sorted(n for n in names if n.endswith(".parquet") and not n.startswith(("_", ".")))
+
+
 def read_tickets(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The committed rows of a ticket table, or a plain Parquet folder or file."""
     parts = committed_parts(spark, path)
     if parts:
-        return spark.read.parquet(*parts)
+        return spark.read.option("mergeSchema", "true").parquet(*parts)
     fs, jpath = _fs(spark, f"{path.rstrip('/')}/{COMMIT_FILE}")
     if fs.exists(jpath) and schema is not None:
         return spark.createDataFrame([], schema)
@@ -97,9 +113,13 @@ def replace_table(df: DataFrame, table: str) -> int:
 
 
 def append_table(df: DataFrame, table: str) -> int:
-    """Add ``df`` to the table's committed data; returns the appended row count."""
+    """Add ``df`` to the table's committed data; returns the appended row count.
+
+    The first append to a plain Parquet folder commits the files already there; one to a folder that
+    does not exist creates the table.
+    """
     spark = df.sparkSession
-    current = [p.rsplit("/", 1)[-1] for p in committed_parts(spark, table)]
+    current = [p.rsplit("/", 1)[-1] for p in committed_parts(spark, table)] or _plain_files(spark, table)
     name = _write_part(df, table)
     _write_text_atomically(spark, f"{table.rstrip('/')}/{COMMIT_FILE}", "\n".join([*current, name]) + "\n")
     return spark.read.parquet(f"{table.rstrip('/')}/{name}").count()
