@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,32 +19,27 @@ def tokenizer_file(name: str = VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-#: Letters, other than ASCII ones too, that may end in an ASCII letter with a full stop or comma.
-PLAIN_WORD = re.compile(rb"([A-Za-z\x80-\xff]*[A-Za-z])([.,])|[A-Za-z\x80-\xff]+")
-
-
 class _WordIds(dict):
     """Little-endian unsigned 32-bit ids by word, encoded at first use.
 
-    With ``fold``, capitals and a closing mark do not make another word to encode.
+    With ``folds``, the vocabulary's model takes plain letters in lower case as they are, which skips
+    the normalising and splitting that a single word does not need.
     """
 
-    def __init__(self, tokenizer: Tokenizer, fold: bool):
+    def __init__(self, tokenizer: Tokenizer, folds: bool):
         super().__init__()
-        self.tokenizer, self.fold = tokenizer, fold
+        self.tokenizer, self.model, self.folds = tokenizer, tokenizer.model, folds
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        plain = PLAIN_WORD.fullmatch(word) if self.fold else None
-        if plain and plain[2]:
-            packed = self[plain[1].lower()] + self[plain[2]]
-        elif plain and (lower := word.lower()) != word:
-            packed = self[lower]
+        if self.folds and word.isalpha():
+            ids = [token.id for token in self.model.tokenize(word.lower().decode())]
+        elif self.folds and word[-1:] in (b".", b",") and word[:-1].isalpha():
+            ids = [token.id for part in (word[:-1].lower(), word[-1:]) for token in self.model.tokenize(part.decode())]
         else:
             ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            packed = np.array(ids, "<u4").tobytes()
-        self[word] = packed
+        self[word] = packed = array("I", ids).tobytes()
         return packed
 
 
@@ -58,8 +53,9 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         one = self._whole("a")
-        fold = self._whole("The. COM, end.") == b"".join(map(self._whole, ("the", ".", "com", ",", "end", ".")))
-        self.words = _WordIds(self.tokenizer, fold) if self._whole(" a\n a\ta ") == one * 3 else None
+        direct = _WordIds(self.tokenizer, True)
+        folds = all(direct[w.encode()] == self._whole(w) for w in ("The", "OTHERWISE", "thing.", "Worthless,", "a"))
+        self.words = _WordIds(self.tokenizer, folds) if self._whole(" a\n a\ta ") == one * 3 else None
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
