@@ -75,9 +75,8 @@ def call_levels(calls: DataFrame) -> DataFrame:
     covered = 1
     while covered <= 2 * longest and not steps.where("ahead IS NOT NULL").isEmpty():
         further = steps.select(F.col("call_id").alias("ahead"), F.col("ahead").alias("beyond"), F.col("level").alias("more"))
-        steps = steps.join(further, "ahead", "left").select(
-            "call_id", F.col("beyond").alias("ahead"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")
-        ).checkpoint()
+        moved = steps.join(further, "ahead").select("call_id", F.col("beyond").alias("ahead"), (F.col("level") + F.col("more")).alias("level"))
+        steps = steps.where("ahead IS NULL").select("call_id", "ahead", "level").union(moved).checkpoint()
         covered *= 2
     return steps.select("call_id", F.when(F.col("ahead").isNull(), F.col("level")).alias("level"))
 
