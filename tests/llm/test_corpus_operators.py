@@ -74,6 +74,13 @@ def test_chunks_cover_the_text_and_survive_an_insertion():
     assert (fingerprints.containment("", ""), fingerprints.containment("", fingerprints.fingerprint("a"))) == (1.0, 0.0)
 
 
+def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text():
+    encoder = tokens.TextEncoder(tokens.tokenizer_file())
+    odd = "It's 'quoted' isn't, Ça-va?! ÉCOLE naïve&&& x2y 12,5% ＡＢ é \u0130stanbul Привет, мир... 東京 a\u00a0b \U0001f600! ΟΔΟΣ µ ª"
+    for text in (odd, odd.upper(), odd.lower(), words(21, 500)):
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def plain_simhash(text: str | None) -> int:
     found = (text or "").encode().lower().split()
     shingles = [b" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []

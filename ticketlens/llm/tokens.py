@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -13,33 +14,62 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 REMEMBERED_WORDS = 1_000_000
 
+ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation but for the apostrophe, which may join letters to a piece
+CLOSING = b".,;:!?*#$%&"
+PLAIN_WORD = re.compile(f"[A-Za-z{ACCENTED}0-9{MARKS}]+")
+PIECE = re.compile(f"[a-z{ACCENTED}]+|[0-9]|[{MARKS}]+")
+# Words that tell whether a vocabulary splits as PIECE does.
+SPELLINGS = ("The", "OTHERWISE", "thing.", "Worthless,", "Über-Größe", "(1984)", "x2y", "user_name@mail.example", "a...b&&&", "[[^]]\\")
+
 
 def tokenizer_file(name: str = VOCABULARY) -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _PieceIds(dict):
+    """Packed ids of a word's pieces, which go straight to the vocabulary's model at first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): "".join(piece for piece, _ in split(c)) for c in ACCENTED}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        spelt = piece if piece.isascii() else piece.translate(self.spelling)
+        ids = [token.id for token in self.model.tokenize(spelt)]
+        self[piece] = packed = array("I", ids).tobytes()
+        return packed
+
+
 class _WordIds(dict):
     """Little-endian unsigned 32-bit ids by word, encoded at first use.
 
-    With ``folds``, the vocabulary's model takes plain letters in lower case as they are, which skips
-    the normalising and splitting that a single word does not need.
+    With ``pieces``, a word of western letters, digits and marks is cut into these in lower case, so
+    that spellings which differ in capitals or marks share the work.  Other words take the
+    vocabulary's own normalising and splitting.
     """
 
-    def __init__(self, tokenizer: Tokenizer, folds: bool):
+    def __init__(self, tokenizer: Tokenizer, pieces: _PieceIds | None):
         super().__init__()
-        self.tokenizer, self.model, self.folds = tokenizer, tokenizer.model, folds
+        self.tokenizer, self.pieces = tokenizer, pieces
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if self.folds and word.isalpha():
-            ids = [token.id for token in self.model.tokenize(word.lower().decode())]
-        elif self.folds and word[-1:] in (b".", b",") and word[:-1].isalpha():
-            ids = [token.id for part in (word[:-1].lower(), word[-1:]) for token in self.model.tokenize(part.decode())]
+        text, letters = word.decode(), word.rstrip(CLOSING)
+        if self.pieces is not None and letters.isalpha():  # of bytes: only A-Z in either case
+            marks = text[len(letters) :]
+            packed = self.pieces[text[: len(letters)].lower()] + (self.pieces[marks] if marks else b"")
+        elif self.pieces is not None and PLAIN_WORD.fullmatch(text):
+            packed = b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = array("I", ids).tobytes()
+            packed = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = packed
         return packed
 
 
@@ -53,9 +83,10 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         one = self._whole("a")
-        direct = _WordIds(self.tokenizer, True)
-        folds = all(direct[w.encode()] == self._whole(w) for w in ("The", "OTHERWISE", "thing.", "Worthless,", "a"))
-        self.words = _WordIds(self.tokenizer, folds) if self._whole(" a\n a\ta ") == one * 3 else None
+        pieces = _PieceIds(self.tokenizer) if self.tokenizer.pre_tokenizer else None
+        direct = _WordIds(self.tokenizer, pieces)
+        same = pieces is not None and all(direct[w.encode()] == self._whole(w) for w in (*SPELLINGS, *ACCENTED))
+        self.words = _WordIds(self.tokenizer, pieces if same else None) if self._whole(" a\n a\ta ") == one * 3 else None
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
