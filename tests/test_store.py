@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import jobs
 from ticketlens.config import REQUIRED_COLUMNS
-from ticketlens.plans import ingest
+from ticketlens.plans import ingest, refresh
 from ticketlens.sources import store
 
 FILES_SCHEMA = "file_name string, exported_at timestamp_ntz, source string, header array<string>, declared_rows bigint"
@@ -126,3 +126,25 @@ def test_append_to_plain_parquet_keeps_its_rows(spark, tmp_path, data_dir):
     with pytest.raises(ingest.LoadRefused):
         ingest.load_exports(*_exports(spark, [_line("a.csv", 1, "TKT-new")]), table, "append")
     assert jobs.ticket_by_id(spark, str(tmp_path), "TKT-new").count() == 1
+
+
+def test_refresh_merges_exports_and_publishes_the_new_state(spark, tmp_path):
+    table = f"{tmp_path}/ticket_store.parquet"
+    old = [_line("a.csv", 1, "TKT-1"), _line("a.csv", 2, "TKT-2"), _line("a.csv", 3, "TKT-3", priority="Critical")]
+    ingest.load_exports(*_exports(spark, old), table)
+    new = _exports(spark, [
+        _line("b.csv", 1, "TKT-2", status="Resolved", resolution_time_hrs="3"),
+        _line("b.csv", 2, "TKT-3", priority="critical "),
+        _line("b.csv", 3, "TKT-4", created_at="2024-01-05 10:00"),
+        _line("b.csv", 4, "TKT-5", priority="Urgent"),
+    ])
+    assert refresh.refresh_table(*new, table, f"{tmp_path}/first") == {"insert": 1, "update": 1, "same": 1}
+    state = sorted(tuple(r) for r in store.read_tickets(spark, table).select("ticket_id", "status", "ticket_age_hours").collect())
+    assert state == [("TKT-1", "Open", 96.0), ("TKT-2", "Resolved", 96.0), ("TKT-3", "Open", 96.0), ("TKT-4", "Open", 0.0)]
+    assert [r["rule"] for r in spark.read.parquet(f"{tmp_path}/first/set_aside").collect()] == ["unknown_priority"]
+    assert {r["ticket_id"] for r in spark.read.parquet(f"{tmp_path}/first/anomalies").collect()} == {"TKT-3"}
+    dashboard = spark.read.parquet(f"{tmp_path}/first/dashboard")
+    assert dashboard.exceptAll(jobs.dashboard_summary(spark, str(tmp_path))).isEmpty()
+
+    assert refresh.refresh_table(*new, table, f"{tmp_path}/again") == {"insert": 0, "update": 0, "same": 3}
+    assert sorted(tuple(r) for r in store.read_tickets(spark, table).select("ticket_id", "status", "ticket_age_hours").collect()) == state

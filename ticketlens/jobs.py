@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder holding the tables.
 
 The folder holds ``export_files.parquet`` (one row per received CSV export), ``export_rows.parquet``
-(one row per data line, every field as raw text) and ``ticket_store.parquet`` (the stored ticket
-table).  Every job reads whole tables and returns a DataFrame.  Most run nothing until it is used;
+(one row per data line, every field as raw text), ``ticket_store.parquet`` (the stored ticket
+table) and ``export_csv_files.parquet`` (raw CSV files with their bytes).  Every job reads whole tables and returns a DataFrame.  Most run nothing until it is used;
 ``ticket_by_id`` without an id, ``ticket_ingest_append`` and the models run Spark jobs when called.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, REQUIRED_COLUMNS
-from ticketlens.operators import anomalies, cleaning, features, merge, metrics, models, reports, search, trends, validation
+from ticketlens.operators import anomalies, cleaning, features, history, merge, metrics, models, reports, search, service_levels
+from ticketlens.operators import trends, validation
 from ticketlens.operators.parse import parse_diagnostics as _parse_diagnostics
 from ticketlens.operators.parse import typed_columns
-from ticketlens.plans import ingest
-from ticketlens.sources import exports
+from ticketlens.plans import ingest, refresh
+from ticketlens.sources import csv_files, exports
 from ticketlens.sources.store import read_tickets
 
 
@@ -47,6 +48,11 @@ def export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return exports.read_export_rows(spark, f"{folder}/export_rows.parquet")
 
 
+def csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Received CSV files with their bytes, as a table."""
+    return spark.read.parquet(f"{folder}/export_csv_files.parquet")
+
+
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines of accepted files, with ``exported_at`` kept for file order."""
     return ingest.parsed_exports(export_files(spark, folder), export_rows(spark, folder))
@@ -160,6 +166,26 @@ def export_vs_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     return merge.export_vs_store_changes(store(spark, folder), winners)
 
 
+def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_files.csv_file_report(csv_exports(spark, folder))
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.csv_ingest(csv_exports(spark, folder))
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refreshed_tickets(dated_store(spark, folder), normalized(spark, folder))
+
+
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.ticket_history(merge.upsert_candidates(normalized(spark, folder)))
+
+
+def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return history.reopened_tickets(merge.upsert_candidates(normalized(spark, folder)))
+
+
 # ---------------------------------------------------------------- features and lookups
 
 
@@ -246,6 +272,14 @@ def lowest_rated_agent(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.lowest_rated_agent(store(spark, folder))
 
 
+def sla_first_response_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return service_levels.sla_first_response_by_agent(store(spark, folder))
+
+
+def resolution_chance_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return service_levels.resolution_chance_by_priority(store(spark, folder))
+
+
 def agent_performance(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.agent_performance(store(spark, folder))
 

@@ -1,95 +1,126 @@
-"""Reading raw CSV exports into the export model (one row per file, one row per data line).
+"""Raw CSV exports: which files can be loaded, and their lines as raw text.
 
-Files may order their columns differently, carry extra columns or lack some; every field is kept
-as its raw text ('' stays '', ``NA`` and ``null`` stay literal, quoted commas and doubled quotes
-are honoured) and matched to a column by the file's own header, never by position across files.
-
-Line numbers are found without gathering a file in one task: each line gets Spark's
-``monotonically_increasing_id`` (consecutive within a split), the lines of each split are
-counted, and a line's number is the count of its file's earlier splits plus its position in
-its split.  Only one row per split passes through the offset computation.
+A quoted field may hold line breaks, so only a reader that starts at the top of a file knows where
+its records end.  Each file is therefore read whole by one task, and files are spread over tasks;
+memory grows with the largest file, not with their number.  Every field belongs to the column that
+its own file's header names: column order, further columns and unnamed ones make no difference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ticketlens.config import REQUIRED_COLUMNS
 from ticketlens.sources.exports import RAW_FIELDS
 
-# Widest header expected in an export; fields beyond it are ignored.
-MAX_FIELDS = 64
+ACCEPTED = "accepted"
+BATCH_LINES = 5000
+REPORT_SCHEMA = "path string, status string, missing_columns array<string>, row_count bigint"
+LINES_SCHEMA = "exported_at timestamp_ntz, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
+
+
+def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """``path, exported_at, content`` of every file in ``folder`` and below it.
+
+    The path is the file's full address.  The export time is its modification time, without a zone.
+    Spark skips files of no bytes when it reads, so these are taken from its list of files, which
+    the driver holds anyway; they have neither time nor content.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(folder)
+    address = F.col("_metadata.file_path").alias("path")
+    # Spark lists local files as file:///x and reads them as file:/x.
+    listed = spark.createDataFrame([(re.sub("^file:///", "file:/", path),) for path in found.inputFiles()], "path string")
+    without_bytes = listed.join(found.select(address), "path", "left_anti")
+    filled = found.select(address, F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"), "content")
+    return filled.unionByName(without_bytes, allowMissingColumns=True)
+
+
+def csv_records(text: str) -> Iterator[list[str]]:
+    """Records of a CSV text, the header first; blank lines between records are no records.
+
+    Raises ``csv.Error`` where a quote never closes.
+    """
+    line = ""
+
+    def lines() -> Iterator[str]:
+        nonlocal line
+        for line in io.StringIO(text, newline=""):
+            yield line
 
-# A value that never occurs in exports, so that texts such as "null" or "NA" are not read as NULL.
-_NEVER = "\u0000\u0001never\u0001\u0000"
+    csv.field_size_limit(sys.maxsize)
+    for record in csv.reader(lines(), strict=True):
+        if line.strip(" \t\r\n"):  # a record that ends in a quoted field ends in a line with a quote
+            yield record
 
 
-def _positional_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
+def examine(content: bytes | None) -> tuple[str, list[str] | None, int | None]:
+    """``(status, missing required columns, records after the header)``; see :func:`csv_file_report`."""
+    try:
+        records = csv_records((content or b"").decode("utf-8-sig"))
+        header = next(records, None)
+        if header is None:
+            return "empty", None, None
+        count = 0
+        for record in records:
+            if len(record) > len(header):
+                return "malformed", None, None
+            count += 1
+    except UnicodeDecodeError:
+        return "undecodable", None, None
+    except csv.Error:
+        return "malformed", None, None
+    missing = [c for c in REQUIRED_COLUMNS if c not in header]
+    return "missing_columns" if missing else ACCEPTED if count else "no_rows", missing, count
 
 
-def read_export_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    source: str = "csv",
-    multi_line: bool = True,
-    encoding: str = "UTF-8",
-    width: int = MAX_FIELDS,
-) -> tuple[DataFrame, DataFrame]:
-    """Read CSV exports; returns ``(export_files, export_rows)`` shaped like the stored tables.
+def csv_file_report(received: DataFrame) -> DataFrame:
+    """One row for every file of ``received(path, content)``: whether it can be loaded, else why not.
 
-    ``exported_at`` is each file's modification time (read as a zone-less local time) and
-    ``declared_rows`` is unknown (NULL).  ``multi_line`` allows quoted line breaks inside a field;
-    it reads each file in one task, while ``False`` lets large files split across tasks.
+    ``status`` is the first that applies: ``empty`` (no record), ``undecodable`` (not UTF-8),
+    ``malformed`` (a quote never closes, or a record is longer than the header), ``missing_columns``,
+    ``no_rows`` (a header alone) or ``accepted``.  The first three leave the other columns null.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (
-        spark.read.schema(_positional_schema(width))
-        .option("header", "false")
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("nullValue", _NEVER)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select(
-            F.array(*[F.col(f"f{i}") for i in range(width)]).alias("fields"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    )
-    splits = raw.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file split reaches this window; the join lets adaptive execution broadcast the
-    # offsets when they are small and shuffle them when a huge input has very many splits.
-    offsets = splits.select(
-        "path", "block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    numbered = raw.join(offsets, ["path", "block"]).withColumn(
-        "_index", F.col("_before") + F.col("_id") - F.col("_first")
-    )
-    file_name = F.element_at(F.split(F.col("path"), "/"), -1)
-    headers = numbered.filter(F.col("_index") == 0).select(
-        "path",
-        file_name.alias("file_name"),
-        F.col("modified").cast("timestamp_ntz").alias("exported_at"),
-        F.filter("fields", lambda x: x.isNotNull()).alias("header"),
-    )
-    files = headers.select(
-        "file_name", "exported_at", F.lit(source).alias("source"), "header", F.lit(None).cast("bigint").alias("declared_rows")
-    )
-    lines = numbered.filter(F.col("_index") > 0).join(headers.select("path", "file_name", "header"), "path")
-
-    def field(name: str) -> F.Column:
-        # Spark's CSV reader gives no text for an empty field; for a column the header names,
-        # that is the empty string.  (A line cut short therefore reads as empty fields.)
-        pos = F.array_position(F.col("header"), name)
-        return F.when(pos > 0, F.coalesce(F.element_at(F.col("fields"), pos.cast("int")), F.lit("")))
-
-    rows = lines.select("file_name", F.col("_index").alias("line_no"), *[field(c).alias(c) for c in RAW_FIELDS])
-    return files, rows
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            status, missing, count = zip(*(examine(content.as_py()) for content in batch.column("content"))) if batch.num_rows else ((), (), ())
+            columns = [batch.column("path"), pa.array(status, pa.string()), pa.array(missing, pa.list_(pa.string())), pa.array(count, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "status", "missing_columns", "row_count"])
+
+    return received.select("path", "content").mapInArrow(report, REPORT_SCHEMA)
+
+
+def csv_lines(received: DataFrame) -> DataFrame:
+    """Raw lines of the accepted files of ``received(path, exported_at, content)``, in the columns of accepted export lines.
+
+    The path is the file name, since files in different folders may share their last part.  A field
+    missing at a record's end is null; an empty one is ''.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                content = batch.column("content")[row].as_py()
+                if examine(content)[0] != ACCEPTED:
+                    continue
+                records = csv_records(content.decode("utf-8-sig"))
+                header = next(records)
+                places = [header.index(c) if c in header else sys.maxsize for c in RAW_FIELDS]
+                first = 1
+                while part := list(islice(records, BATCH_LINES)):
+                    file = [pa.repeat(batch.column(c)[row], len(part)) for c in ("exported_at", "path")]
+                    fields = [pa.array([r[at] if at < len(r) else None for r in part], pa.string()) for at in places]
+                    numbers = pa.array(range(first, first + len(part)), pa.int64())
+                    yield pa.RecordBatch.from_arrays([*file, numbers, *fields], ["exported_at", "file_name", "line_no", *RAW_FIELDS])
+                    first += len(part)
+
+    return received.select("path", "exported_at", "content").mapInArrow(read, LINES_SCHEMA)
