@@ -91,8 +91,7 @@ def parse_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
-    files, rows = export_files(spark, folder), export_rows(spark, folder)
-    return validation.export_file_quality(exports.file_acceptance(files, rows), rows)
+    return validation.export_file_quality(export_files(spark, folder), export_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- cleaning and validation

@@ -15,7 +15,7 @@ from ticketlens.config import DEFAULT_CONFIG, NUMERIC_COLUMNS, TIMESTAMP_COLUMNS
 from ticketlens.operators.parse import TYPED_FIELDS, failed_field, parsed_field
 from ticketlens.functions.digest import content_digest
 from ticketlens.functions.text import strip_whitespace
-from ticketlens.sources.exports import RAW_FIELDS
+from ticketlens.sources.exports import RAW_FIELDS, checked_files
 from ticketlens.operators import sql_common as S
 
 # Row content: the typed columns and channel; file position is not content.
@@ -138,15 +138,14 @@ def cleaned_validation_report(
     normalized: DataFrame, cleaned: DataFrame, config: TicketConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Counters after cleaning: ``normalized`` are all parsed lines after normalisation, ``cleaned`` the kept rows."""
-    before = normalized.agg(F.count(F.lit(1)).alias("rows_before"))
-    conflicts = duplicate_counts(normalized).select("conflicting_ticket_ids")
+    before = duplicate_counts(normalized).select(F.col("lines").alias("rows_before"), "conflicting_ticket_ids")
     after = cleaned.agg(
         F.count(F.lit(1)).alias("rows_after"),
         *domain_counters(cleaned, config),
         *missing_counters(cleaned),
     )
     removed = F.col("rows_before") - F.col("rows_after")
-    combined = before.crossJoin(after).crossJoin(conflicts).select(
+    combined = before.crossJoin(after).select(
         "rows_before",
         "rows_after",
         removed.alias("duplicate_rows_removed"),
@@ -169,16 +168,12 @@ def load_constraint_violations(
     cleaned: DataFrame, stored_ids: DataFrame | None = None, config: TicketConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per cleaned row and broken load rule; ``already_stored`` when ``stored_ids`` is given."""
-    per_row = cleaned.select("file_name", "line_no", "ticket_id", F.explode(row_rules(config)).alias("rule"))
-    if stored_ids is None:
-        return per_row
-    stored = (
-        cleaned.select("file_name", "line_no", "ticket_id")
-        .join(stored_ids.select("ticket_id"), "ticket_id", "left_semi")
-        .withColumn("rule", F.lit("already_stored"))
-        .select("file_name", "line_no", "ticket_id", "rule")
-    )
-    return per_row.unionByName(stored)
+    rules = row_rules(config)
+    if stored_ids is not None:
+        known = stored_ids.select("ticket_id").distinct().withColumn("_stored", F.lit(True))
+        cleaned = cleaned.join(known, "ticket_id", "left")
+        rules = F.array_compact(F.concat(rules, F.array(F.when(F.col("_stored"), F.lit("already_stored")))))
+    return cleaned.select("file_name", "line_no", "ticket_id", F.explode(rules).alias("rule"))
 
 
 def quarantine_reasons(scanned: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -208,36 +203,35 @@ def quarantine_reasons(scanned: DataFrame, config: TicketConfig = DEFAULT_CONFIG
     )
 
 
-def export_file_quality(files_checked: DataFrame, rows: DataFrame) -> DataFrame:
+def export_file_quality(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per export file: acceptance, missing columns, line counts, failed conversions, duplicate lines.
 
-    ``files_checked`` is the per-file acceptance frame (``file_acceptance``).
+    All counts come from one pass over the lines, grouped by content first and then by file.
     """
     failures = sum(
         (F.count_if(failed_field(c)) for c in (*TIMESTAMP_COLUMNS, *NUMERIC_COLUMNS)), F.lit(0)
     )
-    per_file = rows.groupBy("file_name").agg(failures.cast("bigint").alias("failed_conversions"))
-    copies = (
+    per_file = (
         rows.groupBy("file_name", content_digest(rows, RAW_FIELDS).alias("_content"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"), failures.alias("_failed"))
         .groupBy("file_name")
-        .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_lines"))
+        .agg(
+            F.sum("_n").alias("line_count"),
+            F.sum(F.col("_n") - 1).alias("duplicate_lines"),
+            F.sum("_failed").alias("failed_conversions"),
+        )
     )
     declared = F.col("declared_rows")
-    return (
-        files_checked.join(per_file, "file_name", "left")
-        .join(copies, "file_name", "left")
-        .select(
-            "file_name",
-            "exported_at",
-            "accepted",
-            "missing_columns",
-            "line_count",
-            declared.alias("declared_rows"),
-            F.coalesce(declared.isNotNull() & (declared != F.col("line_count")), F.lit(False)).alias("count_mismatch"),
-            F.coalesce(F.col("failed_conversions"), F.lit(0)).cast("bigint").alias("failed_conversions"),
-            F.coalesce(F.col("duplicate_lines"), F.lit(0)).cast("bigint").alias("duplicate_lines"),
-        )
+    return checked_files(files, per_file, config).select(
+        "file_name",
+        "exported_at",
+        "accepted",
+        "missing_columns",
+        "line_count",
+        declared.alias("declared_rows"),
+        F.coalesce(declared.isNotNull() & (declared != F.col("line_count")), F.lit(False)).alias("count_mismatch"),
+        F.coalesce(F.col("failed_conversions"), F.lit(0)).cast("bigint").alias("failed_conversions"),
+        F.coalesce(F.col("duplicate_lines"), F.lit(0)).cast("bigint").alias("duplicate_lines"),
     )
 
 

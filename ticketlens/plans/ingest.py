@@ -31,7 +31,7 @@ from ticketlens.operators.validation import (
 from ticketlens.sources import store
 from ticketlens.operators import sql_common as S
 from ticketlens.operators.validation import LOAD_CONSTRAINT_VIOLATIONS_SQL
-from ticketlens.sources.exports import accepted_lines, complete_headers, file_acceptance, rejected_files
+from ticketlens.sources.exports import accepted_lines, complete_headers, missing_columns, rejected_files
 
 
 class LoadRefused(RuntimeError):
@@ -120,7 +120,8 @@ def load_exports(
 
 def quarantine_table(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every export line that cannot load, once per reason (see ``quarantine_reasons``)."""
-    checked = file_acceptance(files, rows, config).select("file_name", "accepted")
+    # A file with a line to judge isn't empty, so its header alone decides.
+    checked = files.select("file_name", (F.size(missing_columns(config)) == 0).alias("accepted"))
     scanned = rows.join(checked, "file_name", "left").withColumn(
         "accepted", F.coalesce(F.col("accepted"), F.lit(False))
     )

@@ -7,7 +7,7 @@ which copy of a ticket is first or last, is (``exported_at``, ``file_name``, ``l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, EXTRA_COLUMNS, TicketConfig
@@ -33,23 +33,31 @@ def line_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
 
 
-def file_acceptance(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per file: missing required columns (in required order), line count and acceptance.
+def missing_columns(config: TicketConfig = DEFAULT_CONFIG) -> Column:
+    """Required columns that ``header`` lacks, in required order."""
+    required = F.array(*[F.lit(c) for c in config.required_columns])
+    return F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))
+
+
+def checked_files(files: DataFrame, per_file: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Files with the columns of ``per_file`` (``file_name, line_count, ...``), missing columns and acceptance.
 
     A file is accepted when its header names every required column exactly and it has at least
-    one data line.  Columns: file_name, exported_at, header, declared_rows, missing_columns,
-    line_count, accepted.
+    one data line.
     """
-    required = F.array(*[F.lit(c) for c in config.required_columns])
-    missing = F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))
     return (
-        files.join(line_counts(rows), "file_name", "left")
+        files.join(per_file, "file_name", "left")
         .withColumn("line_count", F.coalesce(F.col("line_count"), F.lit(0)).cast("bigint"))
-        .withColumn("missing_columns", missing)
+        .withColumn("missing_columns", missing_columns(config))
         .withColumn("accepted", (F.size("missing_columns") == 0) & (F.col("line_count") > 0))
     )
 
 
+def file_acceptance(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per file: file_name, exported_at, header, declared_rows, missing_columns, line_count, accepted."""
+    return checked_files(files, line_counts(rows), config)
+
+
 def required_columns_check(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per file and required column: is the column in the header, can the file load."""
     checked = file_acceptance(files, rows, config)
@@ -77,9 +85,7 @@ def complete_headers(files: DataFrame, config: TicketConfig = DEFAULT_CONFIG) ->
     Joined with their lines this gives exactly the lines of accepted files (a file without lines
     adds none), without counting every file's lines first.
     """
-    required = F.array(*[F.lit(c) for c in config.required_columns])
-    missing = F.filter(required, lambda c: ~F.array_contains(F.col("header"), c))
-    return files.filter(F.size(missing) == 0).select("file_name", "exported_at", "header")
+    return files.filter(F.size(missing_columns(config)) == 0).select("file_name", "exported_at", "header")
 
 
 def rejected_files(files: DataFrame, rows: DataFrame, config: TicketConfig = DEFAULT_CONFIG) -> DataFrame:
