@@ -30,6 +30,14 @@ def test_aggregates_are_partial_before_the_shuffle(spark, data_dir):
     assert "partial_count" in _plan(jobs.count_by_agent(spark, f"{data_dir}/sf0.001"))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("export_file_quality", 2), ("invalid_row_quarantine", 2), ("load_constraint_violations", 3), ("cleaned_validation_report", 4)],
+)
+def test_tables_are_not_read_again_for_every_count(spark, data_dir, name, scans):
+    assert _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == scans
+
+
 def test_top_k_has_no_global_sort(spark, data_dir):
     df = jobs.unresolved_over_24h(spark, f"{data_dir}/sf0.001")
     assert "TakeOrderedAndProject" in _plan(df)

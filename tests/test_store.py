@@ -51,7 +51,7 @@ def test_replace_then_refused_load_keeps_old_table(spark, scratch):
     )
     result = ingest.load_exports(files, rows, table)
     assert result.rows_written == 2
-    assert result.rejected_files == [("c.csv", ["agent_id"])]
+    assert [(r["file_name"], r["missing_columns"]) for r in result.rejected_files.collect()] == [("c.csv", ["agent_id"])]
     stored = store.read_tickets(spark, table)
     assert sorted(stored.columns) == sorted(ingest.ticket_ingest(files, rows).columns)
     assert {r["ticket_id"]: r["status"] for r in stored.collect()} == {"TKT-1": "Open", "tkt-2": "Open"}

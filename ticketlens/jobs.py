@@ -8,6 +8,8 @@ table) and ``export_csv_files.parquet`` (raw CSV files with their bytes).  Every
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from ticketlens.plans import ingest, refresh
 from ticketlens.sources import csv_files, exports
 from ticketlens.sources.store import read_tickets
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -397,13 +401,17 @@ def approx_flagged_ticket_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted hours to resolution of every Open or Escalated stored ticket."""
-    return models.resolution_time_model(store(spark, folder)).predictions
+    """Predicted hours to resolution of every Open or Escalated stored ticket; logs the holdout's errors."""
+    result = models.resolution_time_model(store(spark, folder))
+    log.info("resolution time model: %s", result.metrics)
+    return result.predictions
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted category of cleaned export tickets whose category is missing or unknown."""
-    return models.category_classifier(store(spark, folder), cleaned(spark, folder)).predictions
+    """Predicted category of cleaned export tickets whose category is missing or unknown; logs the holdout's accuracy."""
+    result = models.category_classifier(store(spark, folder), cleaned(spark, folder))
+    log.info("category classifier: %s", result.metrics)
+    return result.predictions
 
 
 # ---------------------------------------------------------------- single metrics and anomaly parts

@@ -41,7 +41,7 @@ class LoadRefused(RuntimeError):
 @dataclass
 class LoadResult:
     rows_written: int
-    rejected_files: list[tuple[str, list[str]]]
+    rejected_files: DataFrame
     diagnostics: DataFrame
     validation: DataFrame
 
@@ -71,14 +71,6 @@ def _describe(violations: DataFrame, limit: int = 20) -> str:
     return f"load refused ({summary}); first violations: {lines}"
 
 
-def _rejections(files: DataFrame, rows: DataFrame, config: TicketConfig) -> list[tuple[str, list[str]]]:
-    # One row per rejected file: bounded by the number of files, not lines.
-    return [
-        (r["file_name"], list(r["missing_columns"]))
-        for r in rejected_files(files, rows, config).orderBy("exported_at", "file_name").collect()
-    ]
-
-
 def load_exports(
     files: DataFrame,
     rows: DataFrame,
@@ -95,7 +87,6 @@ def load_exports(
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown load mode: {mode}")
     spark = files.sparkSession
-    rejected = _rejections(files, rows, config)
     lines = accepted_lines(files, rows, config)
     parsed = typed_parse(lines)
     normalized = normalize(parsed, config)
@@ -113,7 +104,7 @@ def load_exports(
             written = store.replace_table(featured_tickets(cleaned, at, config), table)
         else:
             written = store.append_table(featured_tickets(cleaned, at, config), table)
-        return LoadResult(written, rejected, diagnostics, report)
+        return LoadResult(written, rejected_files(files, rows, config), diagnostics, report)
     finally:
         cleaned.unpersist()
 
