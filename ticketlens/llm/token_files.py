@@ -25,6 +25,7 @@ from ticketlens.llm.tokens import END_ID, text_encoder, tokenizer_file
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])  # ids in a word, by selector
 WIDTHS = 60 // COUNTS  # bits of each
+LIMITS = np.uint64(1) << WIDTHS[:-1].astype(np.uint64)  # first id too wide for each selector but the last
 BLOCK = 256
 SEGMENT_BYTES = 1 << 20  # text whose ids share a segment
 
@@ -35,35 +36,35 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     values = ids.astype(np.uint64)
     wide = values[escapes]
     values[escapes] = 0
-    blocks = -(-len(values) // BLOCK)
+    blocks, row = -(-len(values) // BLOCK), BLOCK + COUNTS[0]  # a row has room for a last word to run over its end
+    grid = np.zeros((blocks, row), np.uint64)
     padded = np.zeros(blocks * BLOCK, np.uint64)
     padded[: len(values)] = values
-    grid = np.zeros((blocks, BLOCK + COUNTS[0]), np.uint64)  # the padding lets a last word run over the end
     grid[:, :BLOCK] = padded.reshape(blocks, BLOCK)
-    choice = np.full((blocks, BLOCK), len(COUNTS) - 1, np.int64)
-    for selector in range(len(COUNTS) - 2, -1, -1):
-        wider = np.zeros((blocks, grid.shape[1] + 1), np.int32)
-        np.cumsum(grid >> np.uint64(WIDTHS[selector]) != 0, axis=1, out=wider[:, 1:])
-        count = COUNTS[selector]
-        choice[wider[:, count : count + BLOCK] == wider[:, :BLOCK]] = selector
-    lengths = np.full(blocks, BLOCK)
-    if blocks:
-        lengths[-1] = len(values) - BLOCK * (blocks - 1)
-    at, active, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
-    while len(active):
-        selector = choice[active, at[active]]
-        words = selector.astype(np.uint64) << np.uint64(60)
-        for s in np.unique(selector):
-            mine = active[selector == s]
-            held = grid[mine[:, None], at[mine][:, None] + np.arange(COUNTS[s])]
-            words[selector == s] |= np.bitwise_or.reduce(held << (np.arange(COUNTS[s]) * WIDTHS[s]).astype(np.uint64), axis=1)
-        steps.append((active, words))
-        at[active] += COUNTS[selector]
-        active = active[at[active] < lengths[active]]
-    owner = np.concatenate([a for a, _ in steps]) if steps else np.zeros(0, np.int64)
-    order = np.argsort(owner, kind="stable")
-    words = np.concatenate([w for _, w in steps])[order] if steps else np.zeros(0, np.uint64)
-    return words, np.searchsorted(owner[order], np.arange(blocks)), escapes, wide
+    # The widest of the next ids, by position, for ever longer runs; a run that fits a selector's width may take it.
+    widest = np.searchsorted(LIMITS, grid, "right").astype(np.uint8)
+    choice, run = np.full((blocks, row), len(COUNTS) - 1, np.uint8), 1
+    for selector in range(len(COUNTS) - 1, -1, -1):
+        while run < COUNTS[selector]:
+            step = min(run, COUNTS[selector] - run)
+            widest[:, :-step] = np.maximum(widest[:, :-step], widest[:, step:])
+            run += step
+        np.copyto(choice, selector, where=widest <= selector)
+    ids_at, chosen = grid.reshape(-1), choice.reshape(-1)
+    first = np.arange(blocks) * row
+    at, ends, steps = first, first + np.minimum(BLOCK, len(values) - np.arange(blocks) * BLOCK), [first]
+    while len(at):  # one word of every unfinished block
+        at = at + COUNTS[chosen[at]]
+        at, ends = at[at < ends], ends[at < ends]
+        steps.append(at)
+    at = np.sort(np.concatenate(steps))
+    selectors = chosen[at]
+    words = selectors.astype(np.uint64) << np.uint64(60)
+    for s in np.unique(selectors):
+        mine, place = np.flatnonzero(selectors == s), np.arange(COUNTS[s])
+        held = ids_at[at[mine][:, None] + place] << (place * WIDTHS[s]).astype(np.uint64)
+        words[mine] |= np.bitwise_or.reduce(held, axis=1)
+    return words, np.searchsorted(at, first), escapes, wide
 
 
 def unpack_ids(words: np.ndarray, starts: np.ndarray, escapes: np.ndarray, wide: np.ndarray, size: int) -> np.ndarray:
