@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 1_000_000
 
 ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 MARKS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation but for the apostrophe, which may join letters to a piece
@@ -28,24 +28,8 @@ def tokenizer_file(name: str = VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Remembered(dict):
-    """Values worked out at first use; when full, it forgets those not used since it was last full."""
-
-    def __init__(self):
-        super().__init__()
-        self.older = {}
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.get(key)
-        self[key] = value = self.packed(key) if value is None else value
-        return value
-
-
-class _PieceIds(_Remembered):
-    """Packed ids of a word's pieces, which go straight to the vocabulary's model."""
+class _PieceIds(dict):
+    """Packed ids of a word's pieces, which go straight to the vocabulary's model at first use."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -53,13 +37,17 @@ class _PieceIds(_Remembered):
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(c): "".join(piece for piece, _ in split(c)) for c in ACCENTED}
 
-    def packed(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
         spelt = piece if piece.isascii() else piece.translate(self.spelling)
-        return array("I", [token.id for token in self.model.tokenize(spelt)]).tobytes()
+        ids = [token.id for token in self.model.tokenize(spelt)]
+        self[piece] = packed = array("I", ids).tobytes()
+        return packed
 
 
-class _WordIds(_Remembered):
-    """Little-endian unsigned 32-bit ids by word.
+class _WordIds(dict):
+    """Little-endian unsigned 32-bit ids by word, encoded at first use.
 
     With ``pieces``, a word of western letters, digits and marks is cut into these in lower case, so
     that spellings which differ in capitals or marks share the work.  Other words take the
@@ -70,14 +58,19 @@ class _WordIds(_Remembered):
         super().__init__()
         self.tokenizer, self.pieces = tokenizer, pieces
 
-    def packed(self, word: bytes) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
         text, letters = word.decode(), word.rstrip(CLOSING)
         if self.pieces is not None and letters.isalpha():  # of bytes: only A-Z in either case
             marks = text[len(letters) :]
-            return self.pieces[text[: len(letters)].lower()] + (self.pieces[marks] if marks else b"")
-        if self.pieces is not None and PLAIN_WORD.fullmatch(text):
-            return b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            packed = self.pieces[text[: len(letters)].lower()] + (self.pieces[marks] if marks else b"")
+        elif self.pieces is not None and PLAIN_WORD.fullmatch(text):
+            packed = b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
+        else:
+            packed = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = packed
+        return packed
 
 
 class TextEncoder:
