@@ -197,11 +197,22 @@ def test_packing_places_every_token_once(docs, empty, keyless):
 
 def test_nearest_documents_share_a_sequence():
     texts = [np.array([1, 2, 3, 4]), np.array([9, 8, 7]), np.array([1, 2, 3, 5]), np.array([9, 8, 6])]
-    index = packing.ShardIndex(texts, np.ones(10, np.float32), 3.5)
+    index = packing.ShardIndex([np.unique(t, return_counts=True) for t in texts], np.ones(10, np.float32), 3.5)
     windows = list(packing.filled_windows(np.array([4, 3, 4, 3]), index, 8))
     assert [[d for d, _, _ in w] for w in windows] == [[0, 2], [1, 3]]
 
 
+def test_copies_share_a_shard_in_a_large_corpus(spark):
+    texts = [(i + 5000 * copy, words(10_000 + i, 30) + " end" * copy) for i in range(1500) for copy in (0, 1)]
+    source = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    rows = packing.packed_sequences(source, tokens.tokenizer_file(), window=256).collect()
+    places = {}
+    for r in rows:
+        places.setdefault(r.doc_id % 5000, {}).setdefault(r.doc_id // 5000, set()).add(r.sequence_id)
+    together = sum(bool(p[0] & p[1]) for p in places.values())
+    assert len(places) == 1500 and together > 1000
+
+
 def test_url_rules(spark):
     cases = {
         "https://Shop.Example.com/en/1?x": ("shop.example.com", "/en/1", "example.com/en/", "block"),
