@@ -77,7 +77,8 @@ def test_chunks_cover_the_text_and_survive_an_insertion():
 def test_words_encoded_one_by_one_give_the_ids_of_the_whole_text():
     encoder = tokens.TextEncoder(tokens.tokenizer_file())
     odd = "It's 'quoted' isn't, Ça-va?! ÉCOLE naïve&&& x2y 12,5% ＡＢ é \u0130stanbul Привет, мир... 東京 a\u00a0b \U0001f600! ΟΔΟΣ µ ª"
-    for text in (odd, odd.upper(), odd.lower(), words(21, 500)):
+    marks = "ends with <|endoftext|> or a<|endoftext|>, <|startoftext|><|endoftext|>. <|ENDOFTEXT|> <|endoftext |>"
+    for text in (odd, odd.upper(), odd.lower(), words(21, 500), marks):
         assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -50,22 +50,25 @@ class _WordIds(dict):
     """Little-endian unsigned 32-bit ids by word, encoded at first use.
 
     With ``pieces``, a word of western letters, digits and marks is cut into these in lower case, so
-    that spellings which differ in capitals or marks share the work.  Other words take the
-    vocabulary's own normalising and splitting.
+    that spellings which differ in capitals or marks share the work.  Other words, and those that hold
+    an added token such as an end mark, take the vocabulary's own normalising and splitting.
     """
 
     def __init__(self, tokenizer: Tokenizer, pieces: _PieceIds | None):
         super().__init__()
         self.tokenizer, self.pieces = tokenizer, pieces
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)  # some match after normalising
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         text, letters = word.decode(), word.rstrip(CLOSING)
-        if self.pieces is not None and letters.isalpha():  # of bytes: only A-Z in either case
+        direct = self.pieces is not None and not self.added.search(text)
+        if direct and letters.isalpha():  # of bytes: only A-Z in either case
             marks = text[len(letters) :]
             packed = self.pieces[text[: len(letters)].lower()] + (self.pieces[marks] if marks else b"")
-        elif self.pieces is not None and PLAIN_WORD.fullmatch(text):
+        elif direct and PLAIN_WORD.fullmatch(text):
             packed = b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
         else:
             packed = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
