@@ -214,6 +214,15 @@ def test_copies_share_a_shard_in_a_large_corpus(spark):
     assert len(places) == 1500 and together > 1000
 
 
+def test_term_weights_count_whole_texts(docs):
+    encodings = [np.frombuffer(encoded(t), "<u4") for t in TEXTS]
+    rows = packing.encoded_documents(docs, tokens.tokenizer_file(), 256, tokens.END_ID)
+    rarity, common, mean_length = packing.token_rarity(rows)
+    frequency = np.bincount(np.concatenate([np.unique(x) for x in encodings]))
+    assert np.allclose(rarity, np.log1p((len(TEXTS) - frequency + 0.5) / (frequency + 0.5)))
+    assert (common == (frequency > 1)).all() and np.isclose(mean_length, np.mean([len(x) for x in encodings]))
+
+
 def test_url_rules(spark):
     cases = {
         "https://Shop.Example.com/en/1?x": ("shop.example.com", "/en/1", "example.com/en/", "block"),

@@ -33,7 +33,7 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
-    """Checksums of the whole windows of each document, the ids after them, and their distinct ids with counts."""
+    """Checksums of the whole windows of each document, the ids after them, and the distinct ids of the whole text with counts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
@@ -42,7 +42,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, window: int, end_id:
             cuts = [len(x) // (4 * window) * 4 * window for x in ids]
             full = [[zlib.crc32(x[at : at + 4 * window]) for at in range(0, cut, 4 * window)] for x, cut in zip(ids, cuts)]
             rests = [x[c:] for x, c in zip(ids, cuts)]
-            counted = [np.unique(np.frombuffer(x, "<u4"), return_counts=True) for x in rests]
+            counted = [np.unique(np.frombuffer(x, "<u4"), return_counts=True) for x in ids]
             terms, times = ([c[k].astype("<u4").tobytes() for c in counted] for k in (0, 1))
             columns = [part.column("doc_id"), pa.array([len(x) // 4 for x in ids]), pa.array(full, pa.list_(pa.int64()))]
             columns += [pa.array(x, pa.binary()) for x in (rests, terms, times)]
@@ -64,7 +64,7 @@ def token_rarity(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(found[token])], ["token", "documents"])
 
     counted = encoded.select("terms").mapInArrow(count, "token long, documents long").groupBy("token").agg(F.sum("documents").alias("documents"))
-    documents, length = encoded.agg(F.count("*"), F.avg(F.octet_length("rest") / 4)).first()
+    documents, length = encoded.agg(F.count("*"), F.avg("doc_tokens")).first()
     rows = counted.toPandas()  # at most one row for each entry of the vocabulary
     frequency = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 1)
     frequency[rows["token"].to_numpy(np.int64)] = rows["documents"].to_numpy()
