@@ -302,3 +302,29 @@ def test_texts_of_the_stored_documents_are_digested_alike(spark, data_dir):
     rows = repeated_passages.deduplicated_texts(spark, folder).orderBy("doc_id").collect()
     texts = [r.text for r in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()]
     assert [r.kept_sha256 for r in rows] == [hashlib.sha256(t.encode()).hexdigest() for t in plain_leftovers(texts, 35)]
+
+
+def test_short_and_very_long_items_inside_documents(spark, docs):
+    """Each item is held against a plain search at its own shingle length."""
+    parts = {1: "one", 2: " ".join(words(3, 300).split()[7:10]), 3: " ".join(words(6, 9000).split()[100:104]), 4: words(6, 9000), 5: words(7, 200) + " more"}
+    items = spark.createDataFrame([*parts.items(), (6, "not there"), (4, "again")], "item_id long, text string")
+
+    def shingles(text: str | None, length: int) -> set:
+        found = [w for w in (text or "").lower().split() if w]
+        return {tuple(found[i : i + length]) for i in range(len(found) - length + 1)}
+
+    expected = set()
+    for item, text in [*parts.items(), (4, "again")]:
+        length = min(5, len(text.split()))
+        sought = shingles(text, length)
+        expected |= {(doc_id, item) for doc_id, t in enumerate(TEXTS) if len(sought & shingles(t, length)) >= 0.8 * len(sought)}
+    found = decontamination.contained_items(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and {(6, 2), (9, 3), (9, 4), (8, 4)} <= expected
+
+
+def test_pipeline_keeps_one_of_each_group_without_ids(spark, data_dir):
+    import corpus_pipeline
+
+    rows = [(None, PASSAGE), (None, words(90, 60)), (5, words(91, 60)), (5, words(91, 60)), (6, PASSAGE), (None, None), (7, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", PASSAGE, words(90, 60), words(91, 60)])
