@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("export_files", "export_rows", "ticket_store")
+TABLES = ("export_files", "export_rows", "ticket_store", "tool_calls")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

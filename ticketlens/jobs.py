@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, REQUIRED_COLUMNS
-from ticketlens.operators import anomalies, cleaning, features, history, merge, metrics, models, reports, search, service_levels
-from ticketlens.operators import trends, validation
+from ticketlens.operators import agents, anomalies, cleaning, features, history, issues, merge, metrics, models, patterns, reports, search
+from ticketlens.operators import service_levels, shifts, similar, tool_log, trends, validation
 from ticketlens.operators.parse import parse_diagnostics as _parse_diagnostics
 from ticketlens.operators.parse import typed_columns
 from ticketlens.plans import ingest, refresh
@@ -523,3 +523,34 @@ def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomalies_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomalies_by_type(anomaly_records(spark, folder))
+
+
+# ---------------------------------------------------------------- insights
+
+
+def similar_resolved_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_resolved_tickets(store(spark, folder))
+
+
+def tool_call_log(spark: SparkSession, folder: str) -> DataFrame:
+    return tool_log.tool_call_log(spark.read.parquet(f"{folder}/tool_calls.parquet"))
+
+
+def fair_agent_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.fair_agent_ranking(store(spark, folder))
+
+
+def agent_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.agent_peak_load(store(spark, folder))
+
+
+def emerging_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return issues.emerging_issues(store(spark, folder))
+
+
+def late_response_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.late_response_patterns(store(spark, folder))
+
+
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.level_shifts(store(spark, folder))

@@ -3,7 +3,8 @@
 Searches are built as ``Column`` expressions straight from a filter dictionary: values are
 always literals, so a filter value can never become code.  Sorted pages always end with
 ``ticket_id`` as a tie-break, and a bounded ``orderBy().limit()`` plans as a per-partition
-top-k (``TakeOrderedAndProject``) instead of a global sort.
+top-k (``TakeOrderedAndProject``) instead of a global sort.  A page can start after a given row, which
+costs the same for every page; an offset has to sort all rows that it skips.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from ticketlens.operators.sql_common import FEATURED, q
 
 OPERATORS = ("eq", "ne", "gt", "gte", "lt", "lte", "like", "in", "isnull")
 
+TRUTH_VALUES = {"1": True, "true": True, "t": True, "yes": True, "0": False, "false": False, "f": False, "no": False}
+
 BACKLOG_COLUMNS = (
     "ticket_id",
     "priority",
@@ -73,11 +76,11 @@ def _literal(value: Any, dtype: T.DataType) -> Column:
     """A literal to compare with a column of type ``dtype``.
 
     Numbers keep their fractions beside whole-number columns, and times keep their clock reading in
-    every time zone.  Text that is no number or time becomes null, which matches nothing.
+    every time zone.  Text that is no number, time or truth value becomes null, which matches nothing.
     """
     if isinstance(dtype, T.BooleanType):
         if isinstance(value, str):
-            value = value.strip().lower() in ("1", "true", "t", "yes")
+            return F.lit(TRUTH_VALUES.get(value.strip().lower())).cast("boolean")
         return F.lit(bool(value))
     if isinstance(dtype, T.NumericType):
         return F.lit(str(value) if isinstance(value, str) else float(value)).try_cast("double")
@@ -102,14 +105,23 @@ def filter_condition(column: Column, op: str, value: Any, dtype: T.DataType) ->
         pattern = str(value).replace("\\", "\\\\")
         return F.coalesce(text.ilike(pattern), F.lit(False))
     if op == "in":
-        if not isinstance(value, (list, tuple, set, frozenset)) or len(value) == 0:
-            return F.lit(False)
-        return column.isin(*[_literal(v, dtype) for v in value])
+        known = [v for v in value if v is not None] if isinstance(value, (list, tuple, set, frozenset)) else []
+        return column.isin(*[_literal(v, dtype) for v in known]) if known else F.lit(False)
     if op == "isnull":
         return column.isNull() if value else column.isNotNull()
     raise SearchError(f"unknown filter operator: {op}")
 
 
+def _after(column: Column, last: Any, last_id: str, descending: bool, dtype: T.DataType) -> Column:
+    """Rows behind the one with the sort value ``last`` and the id ``last_id``; nulls are the smallest values."""
+    later_id = F.col("ticket_id") > F.lit(last_id)
+    if last is None:
+        return column.isNull() & later_id if descending else column.isNotNull() | later_id
+    value = _literal(last, dtype)
+    further = (column < value) | column.isNull() if descending else column > value
+    return further | ((column == value) & later_id)
+
+
 def ticket_search(
     featured: DataFrame,
     filters: Mapping[str, Any] | None = None,
@@ -119,9 +131,13 @@ def ticket_search(
     limit: int = 100,
     offset: int = 0,
     allowed: Sequence[str] = STORED_COLUMNS,
+    after: tuple[Any, str] | None = None,
 ) -> DataFrame:
     """AND-ed filters, one sort key (ties by ticket id), paging and projection.
 
+    ``after`` continues behind the last row of the page before, given by its sort value and its ticket id.
+    It becomes a filter of the scan, so late pages cost no more than the first.
+
     Raises :class:`SearchError` for an unknown column, operator or sort key before any work.
     """
     types = {f.name: f.dataType for f in featured.schema.fields}
@@ -144,6 +160,10 @@ def ticket_search(
         raise SearchError(f"unknown sort key: {sort_key}")
     first = F.col(sort_key).desc_nulls_last() if descending else F.col(sort_key).asc_nulls_first()
     ordering = [first] if sort_key == "ticket_id" else [first, F.col("ticket_id").asc()]
+    if after is not None and sort_key == "ticket_id":
+        cond = cond & (F.col("ticket_id") < F.lit(after[1]) if descending else F.col("ticket_id") > F.lit(after[1]))
+    elif after is not None:
+        cond = cond & _after(F.col(sort_key), *after, descending, types[sort_key])
     page = featured.filter(cond).orderBy(*ordering).offset(max(int(offset), 0)).limit(max(int(limit), 1))
     return page.select(*projection)
 

@@ -23,6 +23,7 @@ from ticketlens.config import REQUIRED_COLUMNS
 from ticketlens.sources.exports import RAW_FIELDS
 
 ACCEPTED = "accepted"
+LONE_CR = re.compile("\r(?!\n)")
 BATCH_LINES = 5000
 REPORT_SCHEMA = "path string, status string, missing_columns array<string>, row_count bigint"
 LINES_SCHEMA = "exported_at timestamp_ntz, file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
@@ -47,19 +48,26 @@ def read_csv_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 def csv_records(text: str) -> Iterator[list[str]]:
     """Records of a CSV text, the header first; blank lines between records are no records.
 
+    LF and CRLF end a record; a CR alone is part of its field, and so is what follows a closing quote.
     Raises ``csv.Error`` where a quote never closes.
     """
+    # Two characters that the text doesn't hold: one stands for a lone CR, one for the end of the text.
+    lone, end = islice((c for c in map(chr, range(0xE000, 0xF900)) if c not in text), 2)
     line = ""
 
     def lines() -> Iterator[str]:
         nonlocal line
-        for line in io.StringIO(text, newline=""):
+        for line in io.StringIO(LONE_CR.sub(lone, text), newline="\n"):
             yield line
+        yield f"{end},{end}"  # two fields, unless a quote is still open
 
     csv.field_size_limit(sys.maxsize)
-    for record in csv.reader(lines(), strict=True):
-        if line.strip(" \t\r\n"):  # a record that ends in a quoted field ends in a line with a quote
-            yield record
+    for record in csv.reader(lines()):
+        if record == [end, end]:
+            return
+        if line.strip(f" \t\r\n{lone}"):  # a record that ends in a quoted field ends in a line with a quote
+            yield [field.replace(lone, "\r") for field in record]
+    raise csv.Error("a quote never closes")
 
 
 def examine(content: bytes | None) -> tuple[str, list[str] | None, int | None]:

@@ -8,15 +8,20 @@ leaves the table as it was.  All file operations go through Hadoop's ``FileSyste
 same code works on a local disk, HDFS or an object store.
 
 A plain Parquet folder (``ticket_store.parquet``) is read as it is.
+
+``cluster_table`` rewrites a table in the order of the columns that lookups filter on, so that a lookup
+reads the few row groups whose range holds its value.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_FILE = "_committed"
+GROUP_BYTES = 16 << 20  # of a row group in a clustered table
 
 
 def _fs(spark: SparkSession, path: str):
@@ -123,3 +128,27 @@ def append_table(df: DataFrame, table: str) -> int:
     name = _write_part(df, table)
     _write_text_atomically(spark, f"{table.rstrip('/')}/{COMMIT_FILE}", "\n".join([*current, name]) + "\n")
     return spark.read.parquet(f"{table.rstrip('/')}/{name}").count()
+
+
+def cluster_table(spark: SparkSession, table: str, columns: Sequence[str] = ("ticket_id",), group_bytes: int = GROUP_BYTES, copy: str | None = None) -> int:
+    """Sort the table's rows by ``columns`` across all its files; returns their number.
+
+    Row groups then cover narrow ranges of the first column, and ``ticket_id`` has a Bloom filter in each,
+    so Parquet skips nearly all of them in a lookup.  A table has one order: for lookups by agent,
+    status or priority write a further ``copy`` ordered by that column.  Readers see the old files until
+    the new ones are complete.
+    """
+    rows = read_tickets(spark, table)
+    order = [*columns, *({"ticket_id"} - set(columns))]
+    target, name = (copy or table).rstrip("/"), f"part-{uuid.uuid4().hex}"
+    (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("errorifexists")
+        .option("parquet.block.size", group_bytes)
+        .option("parquet.bloom.filter.enabled#ticket_id", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+        .parquet(f"{target}/{name}")
+    )
+    _write_text_atomically(spark, f"{target}/{COMMIT_FILE}", name + "\n")
+    return spark.read.parquet(f"{target}/{name}").count()
