@@ -264,9 +264,9 @@ def test_tool_calls_follow_what_they_need(spark):
     results = spark.createDataFrame([("c", "3"), ("c", "4"), (None, "5")], "call_id string, result string")
     rows = {r.call_id: r for r in tool_calls.linked_tool_calls(calls, results, schemas).collect()}
     assert {k: r.level for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None, "z": 0}
-    assert rows["c"].message == '{"arguments":{"a":1,"b":2},"id":"c","name":"add","result":"3"}' and rows["c"].error is None
+    assert rows["c"].message == '{"arguments":{"a":1,"b":2},"id":"c","name":"add","results":["3","4"]}' and rows["c"].error is None
     assert rows["b"].error == "a is not of type integer" and rows["a"].error == "arguments are not JSON"
-    assert rows["y"].error == "unknown tool" and json.loads(rows["z"].message)["result"] is None
+    assert rows["y"].error == "unknown tool" and json.loads(rows["z"].message)["results"] == []
     assert tool_calls.linked_tool_calls(calls.limit(0), results, schemas).count() == 0
 
 
@@ -328,3 +328,40 @@ def test_pipeline_keeps_one_of_each_group_without_ids(spark, data_dir):
     rows = [(None, PASSAGE), (None, words(90, 60)), (5, words(91, 60)), (5, words(91, 60)), (6, PASSAGE), (None, None), (7, "")]
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir).collect()
     assert sorted(r.text or "" for r in kept) == sorted(["", PASSAGE, words(90, 60), words(91, 60)])
+
+
+def test_odd_arguments_stay_as_text():
+    """Arguments that were cut off, hold NaN or are nested without end; all are made up for the test."""
+    schema = {"properties": {"a": "integer"}}
+    odd = {'{"a": 1': "not JSON", '{"a": NaN}': "not JSON", '{"a": 1e999}': "not JSON", '{"a": "\\ud800"}': "not JSON", "[" * 100_000: "nested too deeply"}
+    for arguments, error in odd.items():
+        message, found = tool_calls.checked_message("t", "1", arguments, ["x"], schema)
+        assert json.loads(message) == {"arguments": arguments, "id": "1", "name": "t", "results": ["x"]} and found == f"arguments are {error}"
+    assert tool_calls.checked_message("t", "1", None, [], schema)[1] == "arguments are not JSON"
+
+
+def test_levels_follow_the_longest_chain(spark):
+    source = random.Random(6)
+    needs = {i: source.sample(range(i), min(i, source.randint(0, 3))) for i in range(40)}
+    levels = {}
+    for call, needed in needs.items():
+        levels[call] = max((levels[n] + 1 for n in needed), default=0)
+    links = [(str(c), str(n)) for c, needed in needs.items() for n in needed] + [("x", "y"), ("y", "x"), ("z", "x"), ("z", "1")]
+    found = dict(tool_calls.call_levels(spark.createDataFrame(links, "call_id string, needs string")).collect())
+    assert found == {str(c): n for c, n in levels.items() if n} | {"x": None, "y": None, "z": None}
+
+
+def test_every_logged_call_has_a_message(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    log = sorted(spark.read.parquet(f"{folder}/tool_calls.parquet").collect(), key=lambda r: r.entry_id)
+    latest, calls, results = {}, {}, {}
+    for r in log:
+        if r.kind == "call":
+            needed = {latest[r.session_id, n] for n in r.needs or () if (r.session_id, n) in latest}
+            calls[r.entry_id] = max((calls[n] + 1 for n in needed), default=0)
+            latest[r.session_id, r.call_id if r.call_id is not None else f"call_{r.tool or ''}"] = r.entry_id
+        elif r.kind == "result" and (r.session_id, r.call_id) in latest and r.content is not None:
+            results.setdefault(latest[r.session_id, r.call_id], set()).add(r.content)
+    found = tool_calls.logged_tool_calls(spark, folder).collect()
+    assert {int(r.call_id): r.level for r in found} == calls and len(found) == len(calls)
+    assert {int(r.call_id): set(json.loads(r.message)["results"]) for r in found} == {c: results.get(c, set()) for c in calls}
