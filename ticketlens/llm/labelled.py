@@ -14,11 +14,13 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def example_texts(docs: DataFrame, wanted: DataFrame, size: int) -> pd.DataFrame:
-    """At most ``size`` texts of the documents whose ids are in ``wanted``, chosen by a hash of the id.
-
-    Brings ``doc_id`` and ``text`` to the driver: at most ``size`` rows of ``LONGEST_EXAMPLE`` characters.
-    """
+def examples(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id, text`` of the documents with ``size`` of the ids in ``wanted``, chosen by a hash of the id."""
     ids = wanted.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST_EXAMPLE))
-    return texts.join(F.broadcast(ids), "doc_id", "left_semi").toPandas().sort_values("doc_id").head(size)
+    return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
+def example_texts(docs: DataFrame, wanted: DataFrame, size: int) -> pd.DataFrame:
+    """At most ``size`` examples, brought to the driver with texts of at most ``LONGEST_EXAMPLE`` characters."""
+    return examples(docs, wanted, size).toPandas().sort_values("doc_id").head(size)

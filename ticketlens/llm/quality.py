@@ -1,8 +1,8 @@
 """Text quality by the votes of the nearest labelled documents.
 
 Texts are described by pairs of neighbouring characters, folded into classes, and by repeated words, and projected to a
-latent space found by singular value decomposition of a labelled sample.  The sample's vectors are
-broadcast; every document is compared with all of them in blocks, and its nearest neighbours vote
+latent space found by singular value decomposition of a labelled sample.  Executors describe the sample,
+so the driver gets no texts.  The sample's vectors are broadcast; every document is compared with all of them in blocks, and its nearest neighbours vote
 with their labels, weighted by cosine similarity.
 """
 
@@ -16,12 +16,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from ticketlens.llm.labelled import example_texts, fold
+from ticketlens.llm.labelled import examples, fold
 from ticketlens.llm.storage import table
 
 EXAMPLES_PER_LABEL = 1500  # labelled documents learned from, for each label
 DIMENSIONS, NEIGHBOURS = 64, 15
+SPARE_DIMENSIONS, ROUNDS = 32, 20  # more directions than needed, and passes until they settle
 BLOCK = 512  # documents compared at once
 FOLDS, THRESHOLD = 5, 0.3
 CLASSES = 64
@@ -61,6 +63,37 @@ def text_terms(text: str | None) -> np.ndarray:
     return np.sqrt(shares).astype(np.float32)
 
 
+@F.pandas_udf(BinaryType())
+def packed_terms(texts: pd.Series) -> pd.Series:
+    """The terms of each text that are not zero: their numbers, then their values."""
+
+    def pack(text: str | None) -> bytes:
+        terms = text_terms(text)
+        places = np.flatnonzero(terms)
+        return places.astype("<u2").tobytes() + terms[places].astype("<f4").tobytes()
+
+    return texts.map(pack)
+
+
+def unpacked_terms(packed: list[bytes]) -> np.ndarray:
+    """One row of terms for each packed text."""
+    terms = np.zeros((len(packed), CLASSES * CLASSES + 1), np.float32)
+    for row, data in zip(terms, packed):
+        split = len(data) // 3
+        row[np.frombuffer(data[:split], "<u2")] = np.frombuffer(data[split:], "<f4")
+    return terms
+
+
+def leading_directions(rows: np.ndarray) -> np.ndarray:
+    """The ``DIMENSIONS`` strongest right singular vectors, found by multiplying a small random basis again and again."""
+    size = min(DIMENSIONS + SPARE_DIMENSIONS, *rows.shape)
+    basis = np.random.default_rng(0).standard_normal((rows.shape[1], size)).astype(np.float32)
+    for _ in range(ROUNDS):
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    _, _, turned = np.linalg.svd(rows @ basis, full_matrices=False)
+    return basis @ turned[:DIMENSIONS].T
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -76,16 +109,17 @@ class NeighbourVote:
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[int]) -> NeighbourVote:
-        if not texts:
+        return cls.fit_terms(np.stack([text_terms(t) for t in texts]) if texts else np.zeros((0, 1)), labels)
+
+    @classmethod
+    def fit_terms(cls, terms: np.ndarray, labels: list[int]) -> NeighbourVote:
+        """Fit on one row of terms for each label; the rows are changed in place."""
+        if not len(terms):
             return cls(np.zeros(1), np.zeros((1, 1)), np.zeros((0, 1)), np.zeros(0))
-        terms = np.stack([text_terms(t) for t in texts])
-        weights = np.log((1 + len(texts)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-        weighted = terms * weights
-        values, directions = np.linalg.eigh(weighted.T @ weighted if len(texts) > terms.shape[1] else weighted @ weighted.T)
-        if len(texts) <= terms.shape[1]:  # the smaller of the two products has the same leading directions
-            directions = weighted.T @ directions / np.sqrt(np.maximum(values, 1e-6))
-        projection = directions[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-        return cls(weights, projection, _unit(weighted @ projection), np.array(labels, np.float32))
+        weights = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + 1
+        terms *= weights
+        projection = leading_directions(terms)
+        return cls(weights, projection, _unit(terms @ projection), np.array(labels, np.float32))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """One score a text from 0 to 1; 0.5 without any labelled example."""
@@ -105,9 +139,13 @@ class NeighbourVote:
 def learned_quality(docs: DataFrame, labels: DataFrame) -> NeighbourVote:
     """Fit on at most ``EXAMPLES_PER_LABEL`` documents of each label outside the held-out fold."""
     usable = labels.where(fold(F.col("doc_id"), FOLDS) != 0)
-    samples = [example_texts(docs, usable.where(F.col("quality") == label), EXAMPLES_PER_LABEL).assign(label=label) for label in (0, 1)]
-    sample = pd.concat(samples)
-    return NeighbourVote.fit(sample["text"].tolist(), sample["label"].tolist())
+    packed, labelled = [], []
+    for label in (0, 1):
+        sample = examples(docs, usable.where(F.col("quality") == label), EXAMPLES_PER_LABEL).select("doc_id", packed_terms("text").alias("terms"))
+        rows = sample.toPandas().sort_values("doc_id").head(EXAMPLES_PER_LABEL)
+        packed += rows["terms"].tolist()
+        labelled += [label] * len(rows)
+    return NeighbourVote.fit_terms(unpacked_terms(packed), labelled)
 
 
 def quality_score(text: Column, model: NeighbourVote) -> Column:
