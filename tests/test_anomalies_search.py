@@ -19,7 +19,7 @@ SCHEMA = (
     "ticket_id string, created_at timestamp_ntz, category string, priority string, status string, "
     "response_time_hrs double, resolution_time_hrs double, agent_id string, customer_rating double, issue_summary string"
 )
-R = dt.datetime(2024, 3, 30, 18, 0)
+R = dt.datetime(2025, 10, 7, 5, 20)
 
 
 def _values(spark, values):

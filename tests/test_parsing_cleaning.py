@@ -24,33 +24,33 @@ def _one(spark, expr, values):
 
 
 def test_numbers_accept_plain_decimals_only(spark):
-    values = ["3.7", " 2.5 ", "-1.5", "1e1", "+4", ".5", "7.", "NaN", "n/a", "1,5", "soon", "", None, "1e400", "0x1p3", "1d", "inf"]
+    values = ["61.25", " 2.5 ", "-1.5", "1e1", "+4", ".5", "7.", "NaN", "n/a", "1,5", "soon", "", None, "1e400", "0x1p3", "1d", "inf"]
     got = _one(spark, parse_number, values)
-    assert got == [3.7, 2.5, -1.5, 10.0, 4.0, 0.5, 7.0, None, None, None, None, None, None, None, None, None, None]
+    assert got == [61.25, 2.5, -1.5, 10.0, 4.0, 0.5, 7.0, None, None, None, None, None, None, None, None, None, None]
 
 
 def test_timestamps_accept_iso_shapes_and_real_instants(spark):
     values = [
-        "2024-02-05 11:14",
-        "2024-02-05 11:14:09",
-        "2024-02-05T11:14:09",
-        "2024-02-05 11:14:09.123456",
-        "\t2024-02-05 11:14　",
+        "2024-11-28 07:03",
+        "2024-11-28 07:03:09",
+        "2024-11-28T07:03:09",
+        "2024-11-28 07:03:09.123456",
+        "\t2024-11-28 07:03　",
         "2024-02-30 10:00:00",
-        "05/02/2024 11:14",
-        "2024-2-5 11:14",
-        "2024-02-05 24:00",
+        "28/11/2024 07:03",
+        "2024-11-8 7:03",
+        "2024-11-28 24:00",
         "yesterday",
         "",
         None,
     ]
     got = _one(spark, parse_timestamp, values)
     assert got[:5] == [
-        dt.datetime(2024, 2, 5, 11, 14),
-        dt.datetime(2024, 2, 5, 11, 14, 9),
-        dt.datetime(2024, 2, 5, 11, 14, 9),
-        dt.datetime(2024, 2, 5, 11, 14, 9, 123456),
-        dt.datetime(2024, 2, 5, 11, 14),
+        dt.datetime(2024, 11, 28, 7, 3),
+        dt.datetime(2024, 11, 28, 7, 3, 9),
+        dt.datetime(2024, 11, 28, 7, 3, 9),
+        dt.datetime(2024, 11, 28, 7, 3, 9, 123456),
+        dt.datetime(2024, 11, 28, 7, 3),
     ]
     assert got[5:] == [None] * 7
 
@@ -70,15 +70,15 @@ def _lines(spark, rows):
             file_name="f1.csv",
             line_no=1,
             ticket_id="TKT-1",
-            created_at="2024-01-01 10:00",
-            category="General",
-            priority="Low",
-            status="Resolved",
-            response_time_hrs="1.5",
-            resolution_time_hrs="12.0",
-            agent_id="AGT-101",
-            customer_rating="4",
-            issue_summary="printer jam",
+            created_at="2024-08-19T22:47:05",
+            category="Technical",
+            priority="High",
+            status="Escalated",
+            response_time_hrs="0.35",
+            resolution_time_hrs="",
+            agent_id="AGT-218",
+            customer_rating="2.5",
+            issue_summary="Scanner shows a grey page",
             channel=None,
         )
         base.update(r)
@@ -109,7 +109,7 @@ def test_keep_first_uses_file_order_not_arrival(spark):
     lines = _lines(
         spark,
         [
-            dict(exported_at=later, file_name="a.csv", line_no=1, category="Technical"),
+            dict(exported_at=later, file_name="a.csv", line_no=1, category="Billing"),
             dict(file_name="z.csv", line_no=7, category="Billing"),
             dict(file_name="z.csv", line_no=3, category="General"),
             dict(ticket_id=" TKT-1 ", file_name="z.csv", line_no=9, category="Sales"),
@@ -119,7 +119,7 @@ def test_keep_first_uses_file_order_not_arrival(spark):
     )
     parsed = typed_parse(lines)
     first = {r["ticket_id"]: r["category"] for r in cleaning.deduplicate(parsed).collect()}
-    assert first == {"TKT-1": "General", " TKT-1 ": "Sales", None: "General"}
+    assert first == {"TKT-1": "General", " TKT-1 ": "Sales", None: "Technical"}
     cleaned = {r["ticket_id"]: (r["file_name"], r["line_no"]) for r in cleaning.clean(parsed).collect()}
     assert cleaned == {"TKT-1": ("z.csv", 3), None: ("f1.csv", 11)}
 
@@ -152,25 +152,31 @@ def test_duplicate_statistics(spark):
     assert details == [("TKT-1", "category", 2)]
 
 
-def test_report_counters_on_defects(spark):
-    lines = _lines(
-        spark,
-        [
-            dict(line_no=1, category="Sales", response_time_hrs="-1.5", customer_rating="5.5"),
-            dict(line_no=2, ticket_id="TKT-2", status="Resolved", resolution_time_hrs="", created_at="not a date"),
-            dict(line_no=3, ticket_id="TKT-3", priority="Urgent", resolution_time_hrs="-5.0", customer_rating="0.5"),
-        ],
-    )
+def test_report_counts_each_kind_of_defect(spark):
+    """Every field takes each of its values in turn, at a pace of its own, so defects meet in all combinations."""
+    fields = {
+        "category": ("Billing", "Legal", ""),
+        "priority": ("Critical", "Medium", "Someday", "Low"),
+        "response_time_hrs": ("0", "-0.25", "17", "8.5", "later"),
+        "customer_rating": ("1", "5", "0.9", "", "6", "3.5", "2"),
+        "created_at": ("2024-12-24 18:00", "24.12.2024", "2024-06-31 09:00", "2024-07-07 07:07:07", "2024-10-10 10:10", "never", "", "2024-09-09 09:09", "2024-01-31 23:59"),
+        "resolution_time_hrs": ("", "31", "-2", "0", "2.75", "90", "", "4", "5", "6", "x"),
+        "status": ("Resolved", "Open"),
+    }
+    rows = [{f: values[n % len(values)] for f, values in fields.items()} for n in range(200)]
+    lines = _lines(spark, [dict(line_no=n, ticket_id=f"L{n}", **row) for n, row in enumerate(rows)])
     report = {r["metric"]: r["value"] for r in validation.validation_report(typed_parse(lines)).collect()}
-    assert report["rows_before"] == report["rows_after"] == 3
-    assert report["invalid_categories"] == 1
-    assert report["invalid_priorities"] == 1
-    assert report["invalid_response_times"] == 1
-    assert report["invalid_resolution_times"] == 1
-    assert report["invalid_ratings"] == 2
-    assert report["invalid_dates"] == 1
-    assert report["cross_field_issues"] == 1
-    assert report["missing_channel"] == 3
+
+    def having(field: str, *values: str) -> int:
+        return sum(row[field] in values for row in rows)
+
+    assert report["rows_before"] == report["rows_after"] == report["missing_channel"] == 200
+    assert report["invalid_categories"] == having("category", "Legal", "") and report["invalid_priorities"] == having("priority", "Someday")
+    assert report["invalid_response_times"] == having("response_time_hrs", "-0.25", "later")
+    assert report["invalid_resolution_times"] == having("resolution_time_hrs", "-2")
+    assert report["invalid_ratings"] == having("customer_rating", "0.9", "6")
+    assert report["invalid_dates"] == having("created_at", "24.12.2024", "2024-06-31 09:00", "never", "")
+    assert report["cross_field_issues"] == sum(row["status"] == "Resolved" and row["resolution_time_hrs"] in ("", "x") for row in rows)
 
 
 def test_content_digest_equality(spark):

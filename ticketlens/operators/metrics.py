@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
+from ticketlens.functions.quantiles import exact_quantiles
 from ticketlens.functions.rounding import mean_half_away, round_binary
 from ticketlens.operators.sql_common import FEATURED, fixed, mean, q
 
@@ -202,7 +203,8 @@ def overall_mean(tickets: DataFrame, value: str, digits: int, mean_name: str, co
 
 def overall_median(tickets: DataFrame, value: str, median_name: str, count_name: str) -> DataFrame:
     """Exact interpolated median, rounded to 2 decimals by its binary value, and the count."""
-    return tickets.agg(round_binary(F.median(value), 2).alias(median_name), F.count(value).alias(count_name))
+    found = exact_quantiles(tickets, value, [0.5])
+    return found.select(round_binary(F.get("quantiles", 0), 2).alias(median_name), F.col("observed").alias(count_name))
 
 
 def avg_response_time(tickets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
+from ticketlens.functions.quantiles import exact_quantiles
 from ticketlens.functions.rounding import mean_half_away, round_binary
 from ticketlens.operators.metrics import LOWEST_RATED_AGENT_SQL, lowest_rated_agent
 from ticketlens.operators.sql_common import FEATURED, fixed, mean, q
@@ -148,12 +149,13 @@ def unresolved_analysis(featured: DataFrame, config: TicketConfig = DEFAULT_CONF
 
 def _duration_analysis(tickets: DataFrame, value: str, kind: str, count_name: str) -> DataFrame:
     observed = tickets.filter(F.col(value).isNotNull())
+    median = exact_quantiles(observed, value, [0.5]).select(F.get("quantiles", 0).alias("_median"))  # one row
     overall = ungrouped_section(
-        observed,
+        observed.crossJoin(F.broadcast(median)),
         "overall",
         [
             (f"overall_average_{kind}_time_hrs", mean_half_away(F.col(value), 2)),
-            (f"overall_median_{kind}_time_hrs", round_binary(F.median(value), 2)),
+            (f"overall_median_{kind}_time_hrs", round_binary(F.max("_median"), 2)),
             (count_name, F.count(value)),
         ],
     )

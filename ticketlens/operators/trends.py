@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
+from ticketlens.functions.quantiles import exact_quantiles
 from ticketlens.functions.rounding import mean_half_away
 from ticketlens.operators.sql_common import mean, q
 from ticketlens.operators.metrics import is_resolved, is_unresolved
@@ -110,13 +111,8 @@ def backlog_by_day(tickets: DataFrame, config: TicketConfig = DEFAULT_CONFIG) ->
 
 def percentiles_by(tickets: DataFrame, key: str, value: str, fractions: dict[str, float]) -> DataFrame:
     """Exact percentiles (linear interpolation at p(n-1)) of the non-NULL ``value`` per ``key``."""
-    names = list(fractions)
-    agg = (
-        tickets.filter(F.col(value).isNotNull())
-        .groupBy(key)
-        .agg(F.percentile(value, F.array(*[F.lit(fractions[n]) for n in names])).alias("_p"), F.count(value).alias("_n"))
-    )
-    return agg.select(key, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)], F.col("_n"))
+    found = exact_quantiles(tickets, value, list(fractions.values()), [key])
+    return found.select(key, *[F.get("quantiles", i).alias(n) for i, n in enumerate(fractions)], F.col("observed").alias("_n"))
 
 
 def resolution_percentiles_by_priority(tickets: DataFrame) -> DataFrame:
