@@ -231,8 +231,9 @@ def ticket_search(
     descending: bool = False,
     limit: int = 100,
     offset: int = 0,
+    after: tuple | None = None,
 ) -> DataFrame:
-    return search.ticket_search(stored_with_features(spark, folder), filters, columns, order_by, descending, limit, offset)
+    return search.ticket_search(stored_with_features(spark, folder), filters, columns, order_by, descending, limit, offset, after=after)
 
 
 def unresolved_over_24h(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
