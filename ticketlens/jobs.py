@@ -189,6 +189,11 @@ def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return history.reopened_tickets(merge.upsert_candidates(normalized(spark, folder)))
 
 
+def dashboard_history(spark: SparkSession, folder: str) -> DataFrame:
+    accepted = exports.accepted_files(export_files(spark, folder), export_rows(spark, folder))
+    return history.dashboard_history(dated_store(spark, folder), merge.upsert_candidates(normalized(spark, folder)), accepted)
+
+
 # ---------------------------------------------------------------- features and lookups
 
 
