@@ -285,10 +285,22 @@ def test_toxic_words_are_learned_from_unlabelled_text():
     model = toxicity.ToxicityModel.fit(toxic[:200], toxic[200:300] + clean[:900], 0.1)
     assert np.mean([model.score(t) > 0.5 for t in toxic[300:]]) > 0.95
     assert np.mean([model.score(t) > 0.5 for t in clean[900:]]) < 0.05
+    assert np.mean([model.score(clean[0] * 40 + t + clean[1] * 40) > 0.5 for t in toxic[300:]]) > 0.95
+    assert np.mean([model.score(" ".join(clean[i : i + 50])) > 0.5 for i in range(900, 1250)]) < 0.05
     assert all(0 <= model.score(t) <= 1 for t in (None, "", "abc"))
     assert 0 <= toxicity.ToxicityModel.fit([], [], 0.0).score("a") <= 1
 
 
+@pytest.mark.parametrize("length", [0, 5, 20, 21, 36, 500])
+def test_worst_stretch_of_long_texts(monkeypatch, length):
+    monkeypatch.setattr(toxicity, "STRETCH", 20)
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    grams = np.random.default_rng(length).integers(0, 1000, length)
+    model = toxicity.ToxicityModel(np.arange(1000.0), 0.0)
+    stretches = [grams[i : i + 20] for i in range(max(1, length - 19))]
+    assert model.worst_stretch(grams).tolist() == max(stretches, key=lambda s: s.sum()).tolist()
+
+
 @pytest.mark.parametrize("job, label", [(quality.scored_documents, "quality"), (toxicity.scored_documents, "toxic")])
 def test_held_out_accuracy(spark, data_dir, job, label):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")

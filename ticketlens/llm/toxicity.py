@@ -4,11 +4,13 @@ Unlabelled text contains toxic documents too, so it can't serve as clean example
 calling clean text toxic is therefore estimated on unlabelled text and corrected by the share of
 toxic documents; where the corrected estimate turns negative, the model has begun to overfit, and
 the step goes the other way.
+
+A text is as toxic as its worst stretch, so clean text around a toxic passage doesn't hide it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,10 @@ from ticketlens.llm.storage import table
 
 TOXIC_EXAMPLES, UNLABELLED_EXAMPLES = 2000, 4000  # documents learned from
 GRAM_BYTES, TABLE_BITS = 5, 18
-TELLING_GRAMS = 512  # byte groups with a weight: those most over-represented in toxic examples
+TELLING_GRAMS = 512  # byte groups with a weight, at most: those that most exceed their share of texts in toxic examples
+SURE = 4.0  # standard deviations by which they exceed it, so that chance doesn't pick any
+STRETCH = 800  # byte groups scored together
+BLOCK = 1 << 20  # stretches compared at once
 STEPS, RATE = 300, 2.0
 FOLDS, HELD_OUT, THRESHOLD = 3, 1, 0.7
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -39,28 +44,40 @@ def byte_grams(text: str | None) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """A logistic model of the mean weight of a text's byte groups."""
+    """A logistic model of the mean weight of the byte groups in a text's worst stretch."""
 
     weights: np.ndarray
     bias: float
 
     @classmethod
     def fit(cls, toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
-        """Minimise the non-negative positive-unlabelled risk with Adam; ``prior`` is the share of toxic texts."""
+        """Learn from whole texts first, then from the stretch of each text that this model finds worst."""
         model = cls(np.zeros(1 << TABLE_BITS, np.float32), float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
         if not toxic or not unlabelled:
             return model
-        parts = [np.unique(byte_grams(t), return_counts=True) for t in toxic + unlabelled]
+        texts = toxic + unlabelled
+        model = model.fitted(map(byte_grams, texts), len(toxic), prior)
+        return model.fitted((model.worst_stretch(byte_grams(t)) for t in texts), len(toxic), prior)
+
+    def fitted(self, texts: Iterable[np.ndarray], n_toxic: int, prior: float) -> ToxicityModel:
+        """Minimise the non-negative positive-unlabelled risk with Adam; ``prior`` is the share of toxic texts.
+
+        The first ``n_toxic`` texts are the toxic examples.
+        """
+        model = ToxicityModel(np.zeros_like(self.weights), self.bias)
+        parts = [np.unique(grams, return_counts=True) for grams in texts]
+        n_unlabelled = len(parts) - n_toxic
         rows = np.repeat(np.arange(len(parts)), [len(g) for g, _ in parts])
         grams = np.concatenate([g for g, _ in parts])
         shares = np.concatenate([c / max(1, c.sum()) for _, c in parts]).astype(np.float32)
-        toxic_share = np.bincount(grams[rows < len(toxic)], minlength=1 << TABLE_BITS) / len(toxic)
-        share = np.bincount(grams[rows >= len(toxic)], minlength=1 << TABLE_BITS) / len(unlabelled)
-        telling = (toxic_share - share) / np.sqrt(share + 1 / len(unlabelled))
+        in_toxic = np.bincount(grams[rows < n_toxic], minlength=1 << TABLE_BITS) / n_toxic
+        in_any = np.bincount(grams[rows >= n_toxic], minlength=1 << TABLE_BITS) / n_unlabelled
+        surplus = (in_toxic - in_any) * np.sqrt(n_toxic / (in_any + 1 / n_unlabelled))  # in standard deviations
         chosen = np.zeros(1 << TABLE_BITS, bool)
-        chosen[np.argsort(-telling, kind="stable")[:TELLING_GRAMS]] = True
+        chosen[np.argsort(-surplus, kind="stable")[:TELLING_GRAMS]] = True
+        chosen &= surplus > SURE
         rows, grams, shares = (x[chosen[grams]] for x in (rows, grams, shares))
-        is_toxic = np.arange(len(parts)) < len(toxic)
+        is_toxic = np.arange(len(parts)) < n_toxic
         mean, square, bias_mean, bias_square = np.zeros_like(model.weights), np.zeros_like(model.weights), 0.0, 0.0
         for step in range(1, STEPS + 1):
             score = np.bincount(rows, model.weights[grams] * shares, len(parts)) + model.bias
@@ -68,8 +85,8 @@ class ToxicityModel:
             clean_risk = np.logaddexp(0, score)
             corrected = clean_risk[~is_toxic].mean() - prior * clean_risk[is_toxic].mean()
             # Slopes of the risk of missing toxic text, and of the corrected risk of accusing clean text.
-            missed = np.where(is_toxic, prior * (chance - 1) / len(toxic), 0)
-            accused = np.where(is_toxic, -prior * chance / len(toxic), chance / len(unlabelled))
+            missed = np.where(is_toxic, prior * (chance - 1) / n_toxic, 0)
+            accused = np.where(is_toxic, -prior * chance / n_toxic, chance / n_unlabelled)
             slope = missed + accused if corrected >= 0 else -accused
             by_gram = np.bincount(grams, slope[rows] * shares, len(model.weights))
             mean, square = 0.9 * mean + 0.1 * by_gram, 0.99 * square + 0.01 * by_gram**2
@@ -79,9 +96,21 @@ class ToxicityModel:
             model.bias -= 0.1 * RATE * (bias_mean / a) / (np.sqrt(bias_square / b) + 1e-7)
         return model
 
+    def worst_stretch(self, grams: np.ndarray) -> np.ndarray:
+        """The ``STRETCH`` neighbouring byte groups with the greatest weight; all of them in a shorter text."""
+        if len(grams) <= STRETCH:
+            return grams
+        most, start = -np.inf, 0
+        for first in range(0, len(grams) - STRETCH + 1, BLOCK):
+            sums = np.append(0.0, np.cumsum(self.weights[grams[first : first + BLOCK + STRETCH - 1]], dtype=np.float64))
+            totals = sums[STRETCH:] - sums[:-STRETCH]
+            if totals.max() > most:
+                most, start = totals.max(), first + int(totals.argmax())
+        return grams[start : start + STRETCH]
+
     def score(self, text: str | None) -> float:
         """Chance from 0 to 1 that the text is toxic; for an empty text, that of the bias alone."""
-        grams = byte_grams(text)
+        grams = self.worst_stretch(byte_grams(text))
         value = self.bias + (float(self.weights[grams].mean()) if len(grams) else 0.0)
         return float(1 / (1 + np.exp(-np.clip(value, -50, 50))))
 
