@@ -36,3 +36,12 @@ def test_category_classifier_beats_majority_on_holdout(spark, data_dir):
 def test_summary_text_ignores_case_and_padding(spark):
     df = spark.createDataFrame([("  Printer\tJAM ",), ("printer jam",)], "s string")
     assert {r[0] for r in df.select(models.summary_text(F.col("s"))).collect()} == {"printer jam"}
+
+
+def test_the_median_is_not_gathered_in_one_task(spark, data_dir, monkeypatch):
+    store = jobs.store(spark, f"{data_dir}/sf0.001")
+    labels = store.where("status = 'Resolved' AND resolution_time_hrs >= 0 AND response_time_hrs IS NOT NULL").withColumn("label", F.log1p("resolution_time_hrs"))
+    median = labels.where("ticket_id NOT LIKE '%0'").agg(F.percentile("label", 0.5)).first()[0]
+    expected = labels.where("ticket_id LIKE '%0'").agg(F.avg(F.abs(F.col("label") - median))).first()[0]
+    monkeypatch.setattr(models.F, "percentile", None)  # it holds all distinct values in one task
+    assert abs(models.resolution_time_model(store, max_iter=1).metrics["baseline_error"] - expected) < 1e-9

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.config import DEFAULT_CONFIG, TicketConfig
+from ticketlens.functions.quantiles import exact_quantiles
 from ticketlens.functions.text import collapse_whitespace
 
 
@@ -82,7 +83,8 @@ def resolution_time_model(tickets: DataFrame, config: TicketConfig = DEFAULT_CON
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter, maxDepth=4, seed=7)
     model = Pipeline(stages=[*_resolution_features(), gbt]).fit(training)
 
-    median = training.agg(F.percentile("label", 0.5)).first()[0]
+    found = exact_quantiles(training, "label", [0.5]).first()["quantiles"]
+    median = found[0] if found else None
     scored = model.transform(holdout)
     errors = scored.agg(
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
