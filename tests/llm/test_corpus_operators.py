@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -134,6 +135,23 @@ def test_repeated_passages_match_a_plain_search(docs, window):
     assert all(r.n_words - r.n_removed == len(r.kept.encode().split()) for r in rows)
 
 
+def test_words_are_hashed_in_little_memory_and_alike_everywhere():
+    texts = [b"same " * 40_000, b"x" * 200_000 + b" same", b"", b"other same " * 50_000]
+    repeated_passages.Words.of(texts[:1])
+    tracemalloc.start()
+    try:
+        words = repeated_passages.Words.of(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+    found = {}
+    for start, end, value in zip(words.starts, words.ends, words.hashes.tolist()):
+        found.setdefault(words.joined[start:end], set()).add(value)
+    assert [len(found[w]) for w in (b"same", b"other", b"x" * 200_000)] == [1, 1, 1]
+    assert len(set.union(*found.values())) == 3
+
+
+
 def test_repeated_passages_without_rows_or_ids(empty, keyless):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
     assert repeated_passages.without_repeated_passages(keyless).count() == 4

@@ -29,18 +29,37 @@ from ticketlens.llm.storage import table
 
 WINDOW_WORDS, GROUP_WORDS = 35, 5
 SLICE_BYTES = 4 << 20  # text scanned at once
+BLOCK = 1 << 16  # characters hashed at once
 BUCKET_BYTES = 4 << 20  # text expected in a bucket
 CROWDED = 2000  # surroundings from which a word group is avoided as a minimiser, at least
 MOST_CROWDED = 1_000_000  # word groups avoided, at most
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-
 @lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64, for one block of characters."""
     base = 0x100000001B3
-    return tuple(np.cumprod(np.full(1 << bits, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(BLOCK - 1, b, np.uint64))) for b in (base, pow(base, -1, 1 << 64)))
+
+
+def word_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``joined``, where one space follows every word.
+
+    A word's characters, weighted by powers of a number, are summed and shifted back to the first power.  Sums
+    run on from block to block, so only one block of them is held, and a word may span several.
+    """
+    power, inverse = _powers()
+    sums, unshift = np.empty(len(ends), np.uint64), np.empty(len(starts), np.uint64)
+    shift, back, total = power[:1], inverse[:1], np.uint64(0)
+    for at in range(0, len(joined), BLOCK):
+        upto = np.cumsum(joined[at : at + BLOCK] * power[: len(joined) - at]) * shift + total
+        here = slice(*np.searchsorted(ends, (at, at + BLOCK)))
+        sums[here] = upto[ends[here] - at]
+        here = slice(*np.searchsorted(starts, (at, at + BLOCK)))
+        unshift[here] = inverse[starts[here] - at] * back
+        shift, back, total = shift * power[1] * power[-1:], back * inverse[1] * inverse[-1:], upto[-1]
+    return _mixed(np.diff(sums, prepend=np.uint64(0)) * unshift)
 
 
 class Words(NamedTuple):
@@ -63,10 +82,7 @@ class Words(NamedTuple):
         joined = np.where(space, np.uint8(32), data)[keep]
         ends = np.flatnonzero(joined == 32)
         starts = np.append(0, ends[:-1] + 1)[: len(ends)]
-        power, inverse = _powers(max(22, len(joined).bit_length()))
-        sums = np.cumsum(joined * power[: len(joined)])
-        hashes = _mixed((sums[ends] - sums[starts] + joined[starts] * power[starts]) * inverse[starts])
-        return cls(joined.tobytes(), starts, ends, owner, hashes)
+        return cls(joined.tobytes(), starts, ends, owner, word_hashes(joined, starts, ends))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
